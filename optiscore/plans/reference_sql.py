@@ -13,4 +13,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Report name -> complete DuckDB statement (shared CTEs + final select)."""
+    base = (SQL_DIR / "_base.sql").read_text()
+    return {p.stem: f"WITH\n{base}\n{p.read_text()}"
+            for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
