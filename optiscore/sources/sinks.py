@@ -9,8 +9,15 @@ previous partitions untouched and a rerun leaves no duplicates.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+# An empty file holding the table's schema, so a table with no partitions yet
+# still reads back with all its columns.  Names starting with "_" are skipped
+# by partition discovery.
+SCHEMA_FOLDER = "_schema"
+
 
 def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = None,
                         fmt: str = "parquet") -> str:
@@ -23,12 +30,15 @@ def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = No
      .partitionBy("dept_code")
      .format(fmt)
      .save(path))
+    if fmt == "parquet":
+        df.limit(0).write.mode("overwrite").parquet(os.path.join(path, SCHEMA_FOLDER))
     return path
 
 
 def read_by_department(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a department-partitioned table back in its declared column order."""
-    return spark.read.parquet(path).select(*columns)
+    schema = spark.read.parquet(os.path.join(path, SCHEMA_FOLDER)).schema
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
