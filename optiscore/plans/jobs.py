@@ -39,7 +39,8 @@ def run_extract(spark: SparkSession, warehouse: str, out_path: str,
     """Write the weekly inventory extract, one partition per department."""
     run = ScoringRun(Warehouse(spark, warehouse), params)
     return write_by_department(run.weekly_inventory, out_path,
-                               sort_by=["pl_year", "pl_week", "plu", "colour", "store_number"])
+                               sort_by=["pl_year", "pl_week", "plu", "colour", "store_number"],
+                               spread_by=["plu", "colour"])
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

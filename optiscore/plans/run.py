@@ -68,7 +68,7 @@ class ScoringRun:
 
     @cached_property
     def till_weekly(self) -> DataFrame:
-        return materialize(extracts.till_weekly(self.wh, self.p))
+        return materialize(extracts.till_weekly(self.wh, self.p), "till_weekly")
 
     @cached_property
     def comparable_stores(self) -> DataFrame:
@@ -89,7 +89,7 @@ class ScoringRun:
             return extracts.in_departments(self._inventory, self.p)
         return materialize(extracts.weekly_inventory(
             self.wh, self.till_weekly, self.skus, self.comparable_stores,
-            self.qualifying_options, self.p))
+            self.qualifying_options, self.p), "weekly_inventory")
 
     @cached_property
     def option_master(self) -> DataFrame:
@@ -125,7 +125,7 @@ class ScoringRun:
     # ------------------------------------------------------------- clean
     @cached_property
     def option_dedup(self) -> DataFrame:
-        return materialize(clean.option_dedup(self.option_master))
+        return materialize(clean.option_dedup(self.option_master), "option_dedup")
 
     @cached_property
     def option_grades(self) -> DataFrame:
@@ -156,7 +156,7 @@ class ScoringRun:
     @cached_property
     def coverage_thresholds(self) -> DataFrame:
         return materialize(enrich.coverage_thresholds(self.expected_stores,
-                                                      self.option_grades, self.p))
+                                                      self.option_grades, self.p), "coverage_thresholds")
 
     @cached_property
     def enriched_fact(self) -> DataFrame:
@@ -174,7 +174,7 @@ class ScoringRun:
     @cached_property
     def rollup(self) -> DataFrame:
         r = windows.weekly_rollup(self.enriched_fact)
-        return materialize(windows.with_constants(r, self.option_constants))
+        return materialize(windows.with_constants(r, self.option_constants), "rollup")
 
     @cached_property
     def option_weeks(self) -> DataFrame:
@@ -187,7 +187,7 @@ class ScoringRun:
     @cached_property
     def selling_windows(self) -> DataFrame:
         return materialize(windows.selling_windows(self.launch_weeks, self.option_dedup,
-                                                   self.week_min, self.week_max, self.p))
+                                                   self.week_min, self.week_max, self.p), "selling_windows")
 
     @cached_property
     def window_week_stats(self) -> DataFrame:
@@ -222,7 +222,7 @@ class ScoringRun:
             self.option_totals, self.period_measures, self.selling_windows,
             self.window_week_stats, self.option_dedup, self.option_grades,
             self.grade_ratios, self.promo_factor, self.option_markdown,
-            self.tv_promo_options, self.p))
+            self.tv_promo_options, self.p), "option_metrics")
 
     # ----------------------------------------------------------- scoring
     @cached_property
@@ -255,7 +255,7 @@ class Scoring:
 
     @cached_property
     def peer_counts(self) -> DataFrame:
-        return materialize(scoring.peer_counts(self.metrics, self.class_tiers))
+        return materialize(scoring.peer_counts(self.metrics, self.class_tiers), "peer_counts")
 
     @cached_property
     def ros_thresholds(self) -> DataFrame:
@@ -277,7 +277,7 @@ class Scoring:
     def scored(self) -> DataFrame:
         return materialize(scoring.score_options(
             self.peer_counts, self.ros_thresholds, self.margin_thresholds,
-            self.sell_through_thresholds, self.markdown_thresholds))
+            self.sell_through_thresholds, self.markdown_thresholds), "scored")
 
     @cached_property
     def class_threshold_table(self) -> DataFrame:

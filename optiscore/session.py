@@ -50,11 +50,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Cut a long lineage: write df to the shared checkpoint folder and read it back.
+def materialize(df, name: str = "stage"):
+    """Cut a long lineage: write df as Parquet below the shared checkpoint folder
+    and read it back.
 
-    Reliable checkpoints survive the loss of the executors that computed them,
-    and later stages plan against a short scan instead of the whole upstream.
+    The written table survives the loss of the executors that computed it, so
+    a failed later stage never recomputes the upstream plan; later stages plan
+    against a short, column-pruned scan with real size statistics (which is
+    what lets adaptive execution pick broadcast joins for small results).  A
+    single write job replaces ``checkpoint()``, which evaluates an unpersisted
+    plan twice (once to count, once to save).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -20,11 +20,17 @@ SCHEMA_FOLDER = "_schema"
 
 
 def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = None,
-                        fmt: str = "parquet") -> str:
-    """Write df partitioned by dept_code, replacing only the departments in df."""
-    out = df.repartition("dept_code")
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+                        spread_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write df partitioned by dept_code, replacing only the departments in df.
+
+    A department can hold a large share of all rows, so it is never funnelled
+    into one task: with ``spread_by`` the rows are hashed on the department
+    together with those columns (keeping each option's rows in one file);
+    without it the upstream partitioning is kept and each task writes its own
+    file per department it holds.
+    """
+    out = df.repartition("dept_code", *spread_by) if spread_by else df
+    out = out.sortWithinPartitions("dept_code", *(sort_by or []))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("dept_code")
