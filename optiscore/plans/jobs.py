@@ -35,16 +35,22 @@ CLASS_PLAN_COLUMNS = ["dept_code", "class_name", "sales_retail_act", "markdown_a
 
 
 def run_extract(spark: SparkSession, warehouse: str, out_path: str,
-                params: ScoringParams = DEFAULT_PARAMS) -> str:
-    """Write the weekly inventory extract, one partition per department."""
+                params: ScoringParams = DEFAULT_PARAMS, fmt: str = "parquet") -> str:
+    """Write the weekly inventory extract, one partition per department.
+
+    ``fmt="csv"`` writes gzip-compressed CSV with a header instead of Parquet,
+    for teams that open the extract in spreadsheet tools.
+    """
     run = ScoringRun(Warehouse(spark, warehouse), params)
     return write_by_department(run.weekly_inventory, out_path,
                                sort_by=["pl_year", "pl_week", "plu", "colour", "store_number"],
-                               spread_by=["plu", "colour"])
+                               spread_by=["plu", "colour"], fmt=fmt)
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    return read_by_department(spark, path, extracts.WEEKLY_INVENTORY_COLUMNS)
+def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
+                 departments: list[str] | None = None) -> DataFrame:
+    """The weekly extract, typed; with ``departments``, a missing one stops the read."""
+    return read_by_department(spark, path, extracts.WEEKLY_INVENTORY_COLUMNS, fmt, departments)
 
 
 def _paths(out_dir: str) -> dict[str, str]:
@@ -62,14 +68,18 @@ def write_scoring_outputs(sc: Scoring, paths: dict[str, str]) -> None:
 
 def run_scoring(spark: SparkSession, warehouse: str, out_dir: str,
                 params: ScoringParams = DEFAULT_PARAMS,
-                inventory_path: str | None = None) -> dict[str, str]:
+                inventory_path: str | None = None,
+                inventory_format: str = "parquet") -> dict[str, str]:
     """Full scoring run: metrics checkpoint, summaries and threshold tables.
 
     With ``inventory_path`` the run reads a written weekly extract instead of
-    recomputing it from the till and stock feeds.
+    recomputing it from the till and stock feeds; when the run names its
+    departments, each must be present in the extract.
     """
     wh = Warehouse(spark, warehouse)
-    inventory = read_extract(spark, inventory_path) if inventory_path else None
+    inventory = (read_extract(spark, inventory_path, inventory_format,
+                              list(params.departments) if params.departments else None)
+                 if inventory_path else None)
     run = ScoringRun(wh, params, inventory=inventory)
     paths = _paths(out_dir)
     write_by_department(run.option_metrics.select(*CHECKPOINT_COLUMNS), paths["option_metrics"])

@@ -31,20 +31,38 @@ def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = No
     """
     out = df.repartition("dept_code", *spread_by) if spread_by else df
     out = out.sortWithinPartitions("dept_code", *(sort_by or []))
-    (out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dept_code")
-     .format(fmt)
-     .save(path))
-    if fmt == "parquet":
-        df.limit(0).write.mode("overwrite").parquet(os.path.join(path, SCHEMA_FOLDER))
+    writer = (out.write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic")
+              .partitionBy("dept_code")
+              .format(fmt))
+    if fmt == "csv":
+        # Compressed text for spreadsheet users; one gzip file per task and
+        # department, so reading stays parallel across files.  Spaces are
+        # data (colour " Grey" is its own option), so the writer keeps them.
+        writer = (writer.option("header", True).option("compression", "gzip")
+                  .option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
+    writer.save(path)
+    df.limit(0).write.mode("overwrite").parquet(os.path.join(path, SCHEMA_FOLDER))
     return path
 
 
-def read_by_department(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a department-partitioned table back in its declared column order."""
+def read_by_department(spark: SparkSession, path: str, columns: list[str],
+                       fmt: str = "parquet", departments: list[str] | None = None) -> DataFrame:
+    """Read a department-partitioned table back in its declared column order.
+
+    With ``departments`` only those partitions are read, and a department that
+    was never written stops the read (Spark reports the missing folder) rather
+    than silently scoring nothing.
+    """
     schema = spark.read.parquet(os.path.join(path, SCHEMA_FOLDER)).schema
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    if departments:
+        parts = [os.path.join(path, f"dept_code={d}") for d in departments]
+        return reader.option("basePath", path).load(parts).select(*columns)
+    return reader.load(path).select(*columns)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
