@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import OPTION_KEYS, clean_grade, multi_flag, option_key
+from ..sources.exports import normalize_column_names
 from ..sources.tables import availability_columns
 from .extracts import MASTER_ATTRIBUTES
 
@@ -20,12 +21,7 @@ DEDUP_TIE_BREAK = [
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename exported ``Table[Column]`` headers to ``Column``."""
-    names = []
-    for c in df.columns:
-        if c.endswith("]") and "[" in c:
-            c = c[c.index("[") + 1:-1]
-        names.append(c)
-    return df.toDF(*names)
+    return normalize_column_names(df)
 
 
 def option_keys(skus: DataFrame) -> DataFrame:
