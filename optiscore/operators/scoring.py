@@ -8,11 +8,12 @@ shared function computes them for ROS, margin ROS and sell-through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (clothing_label, clothing_total, hardline_label,
                                  hardline_total, is_hardline, ratio, score_against)
+from .ranking import count_in_groups, rank_in_groups
 
 # Tier shares and multipliers by performance band: (above +5%, middle, otherwise).
 HARDLINE_CLASS_SHARES = ((0.3, 0.6, 0.8), (0.25, 0.5, 0.75), (0.2, 0.4, 0.7))
@@ -111,10 +112,10 @@ def peer_counts(metrics: DataFrame, tiers: DataFrame) -> DataFrame:
     m = m.withColumn("peer_group",
                      F.when(F.col("merch_type") == "Y", F.lit("Y")).otherwise(F.lit("NonY")))
     active = F.col("exclusion_code") == 0
-    n_class = F.count(F.when(active, F.lit(1))).over(Window.partitionBy("dept_code", "class_name"))
-    n_peer = F.count(F.when(active, F.lit(1))).over(Window.partitionBy("dept_code", "peer_group"))
-    return (m.withColumn("n_class", F.when(active, n_class))
-            .withColumn("n_peer", F.when(active, n_peer)))
+    m = count_in_groups(m, ["dept_code", "class_name"], active, "n_class")
+    m = count_in_groups(m, ["dept_code", "peer_group"], active, "n_peer")
+    return (m.withColumn("n_class", F.when(active, F.col("n_class")))
+            .withColumn("n_peer", F.when(active, F.col("n_peer"))))
 
 
 def rank_cutoffs(df: DataFrame, group: list[str], metric: str, shares: list[str],
@@ -128,11 +129,7 @@ def rank_cutoffs(df: DataFrame, group: list[str], metric: str, shares: list[str]
     per group with columns ``<prefix>1..k``.
     """
     active = df.where(F.col("exclusion_code") == 0)
-    order = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
-    n = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    ranked = (active.select(*group, metric, *shares)
-              .withColumn("_rank", F.row_number().over(order))
-              .withColumn("_n", n))
+    ranked = rank_in_groups(active.select(*group, metric, *shares), group, metric)
     tier = None
     for k, s in enumerate(shares, start=1):
         cond = F.col("_rank") <= F.ceil(F.col(s) * F.col("_n"))
