@@ -85,11 +85,14 @@ class ScoringRun:
 
     @cached_property
     def weekly_inventory(self) -> DataFrame:
+        """The store-week fact.  Not cut here: its one consumer in a run is the
+        weekly rollup, which is cut, and the extract job writes it itself, so
+        the largest intermediate is written once, not twice."""
         if self._inventory is not None:
             return extracts.in_departments(self._inventory, self.p)
-        return materialize(extracts.weekly_inventory(
+        return extracts.weekly_inventory(
             self.wh, self.till_weekly, self.skus, self.comparable_stores,
-            self.qualifying_options, self.p), "weekly_inventory")
+            self.qualifying_options, self.p)
 
     @cached_property
     def option_master(self) -> DataFrame:
