@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS
 from ..functions.columns import OPTION_KEYS, is_hardline
-from ..operators import clean, enrich, extracts, overrides, scoring
+from ..operators import clean, enrich, extracts, feed, overrides, scoring
 from ..operators.metrics import OPTION_METRICS_COLUMNS
 from ..session import new_work_dir
 from ..sources.tables import Warehouse, table_path
@@ -95,6 +95,11 @@ def supplier_lookup(spark, folder):
     return extracts.supplier_lookup(Warehouse(spark, folder))
 
 
+def late_sales_by_week(spark, folder):
+    """Per week of sale, how much of the till feed arrived after the week closed."""
+    return feed.late_sales_by_week(Warehouse(spark, folder), DEFAULT_PARAMS)
+
+
 def weekly_inventory(spark, folder):
     """Extract job: write the partitioned weekly table and read it back."""
     path = new_work_dir(spark, "weekly_inventory")
