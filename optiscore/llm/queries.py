@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from optiscore.llm import fingerprints, licenses, quality_rules, repeats, sharding, simhash
+from optiscore.llm import (fingerprints, licenses, packing, quality_model, quality_rules, repeats, sharding, simhash,
+                           subword, warc)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +51,31 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes seen earlier."""
     return repeats.remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    return warc.archive_pages(table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of 2,048 tokens filled with all documents."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), vocabulary)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    return quality_model.score_documents(docs, quality_model.train(docs, table(spark, folder, "labels")))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and a checksum of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = subword.encode_documents(table(spark, folder, "documents"), model)
+    decoded = subword.decode_documents(encoded, model)
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
+                          F.length("text").cast("long").alias("decoded_chars"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -312,6 +312,23 @@ def _cut_repeats(batches):
             ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with earlier strings cut out of their text.
+
+    Documents of which nothing is left are dropped; of characters that a cut
+    parts, no half remains.  Other columns keep their values.
+    """
+    cut = remove_repeats(docs, length, key, text)
+    whole = F.col("kept").cast("string")
+    mended = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
+    changed = (cut.where("n_removed > 0").dropDuplicates([key])
+               .select(F.col(key).alias("_key"), mended.alias("_rest")))
+    others = [F.col(c) for c in docs.columns if c != text]
+    now = F.when(F.col("_key").isNotNull(), F.col("_rest")).otherwise(F.col(text)).alias(text)
+    joined = docs.join(changed, docs[key].cast("long") == F.col("_key"), "left")
+    return (joined.where("_key is null or _rest <> ''").select(*others, now).select(*docs.columns))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that starts earlier.
 
