@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from optiscore.llm.sharding import number_rows
+from optiscore.session import materialize
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
@@ -164,7 +165,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, key:
     Returns key, start, length, ids_crc32, doc_tokens, sequence_id and offset.
     Repeated rows are packed each; an empty table gives an empty result.
     """
-    pieces = number_rows(cut_pieces(docs, vocabulary, size, key, text), ["length", "key", "start"])
+    # Numbering reads its input twice; saved pieces are tokenised once.
+    pieces = materialize(cut_pieces(docs, vocabulary, size, key, text), "pieces")
+    pieces = number_rows(pieces, ["length", "key", "start"])
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # up to size rows
     places = place_table(histogram, size)
 
