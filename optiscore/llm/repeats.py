@@ -28,7 +28,7 @@ from optiscore.session import materialize
 LENGTH = 100
 GRAM = 16
 MAX_LENGTH = GRAM + 239      # places around an anchor are kept in eight bits
-CHUNK_BYTES = 1 << 21        # of text handled at a time within a task
+CHUNK_BYTES = 1 << 20        # of text handled at a time within a task
 SAMPLED_DOCUMENTS = 2000     # for the splitters
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
