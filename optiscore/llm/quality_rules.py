@@ -51,7 +51,7 @@ def repeated_words(words: str) -> Column:
         aggregate(
           transform(
             array(transform(sequence(0, greatest(size({words}) - 3, 0)), i -> xxhash64(
-                {words}[i], get({words}, i + 1), get({words}, i + 2)))),
+                get({words}, i), get({words}, i + 1), get({words}, i + 2)))),
             hashes -> if(size({words}) < 4 or size(array_distinct(hashes)) = size(hashes), 0L,
               aggregate(
                 transform(

@@ -102,7 +102,7 @@ def test_bit_sliced_pairs_match_plain_distances():
     rng = np.random.default_rng(2)
     values = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
     for i in range(100, 300):     # chains of one changed bit
-        values[i] = values[i - 100] ^ np.uint64(1 << int(rng.integers(64)))
+        values[i] = values[i - 10] ^ np.uint64(1 << int(rng.integers(64)))
     group = np.sort(rng.integers(0, 4, 300))
     want = {(i, j) for i in range(300) for j in range(i + 1, 300)
             if group[i] == group[j] and (int(values[i]) ^ int(values[j])).bit_count() <= 3}
