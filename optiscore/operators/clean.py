@@ -66,3 +66,20 @@ def availability_long(wide: DataFrame) -> DataFrame:
 
 __all__ = ["option_keys", "multi_flags", "option_dedup", "option_grades",
            "availability_long", "normalize_columns", "MASTER_ATTRIBUTES"]
+
+
+def option_sku_conflicts(skus: DataFrame) -> DataFrame:
+    """Options whose SKUs disagree on initial price or store grade.
+
+    One row per option, attribute and distinct value, null included, with the
+    number of SKUs that have it; options that agree have none.
+    """
+    option = ["dept_code", "plu", "colour"]
+    values = skus.select(*option, "sku", F.explode(F.array(
+        F.struct(F.lit("initial_retail_price").alias("attribute"),
+                 F.col("initial_retail_price").cast("decimal(18,2)").cast("string").alias("value")),
+        F.struct(F.lit("store_grade").alias("attribute"), F.col("store_grade").alias("value")))).alias("v"))
+    counted = values.groupBy(*option, "v.attribute", "v.value").agg(F.countDistinct("sku").alias("sku_count"))
+    # At most a few values for each option.
+    alike = Window.partitionBy(*option, "attribute")
+    return (counted.withColumn("_values", F.count(F.lit(1)).over(alike)).where("_values > 1").drop("_values"))

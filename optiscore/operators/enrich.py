@@ -8,11 +8,13 @@ period's weeks, which drops weeks outside the period by design.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ScoringParams
-from ..functions.columns import OPTION_KEYS, ratio, round_half_even, zero_if_null
+from ..functions.columns import OPTION_KEYS, ratio, zero_if_null
 from .joins import key_join
 
 FACT_KEYS = OPTION_KEYS + ["store_number", "pcal_week_key"]
@@ -155,7 +157,11 @@ def coverage_thresholds(expected: DataFrame, option_grades: DataFrame,
                         p: ScoringParams) -> DataFrame:
     """launch_min and week_min_stores from expected stores, half-even to 2 places."""
     j = key_join(option_grades, expected, OPTION_KEYS)
-    e = F.col("expected_stores")
-    return j.select(*OPTION_KEYS, "option_grade",
-                    round_half_even(e * p.launch_share).alias("launch_min"),
-                    round_half_even(e * p.week_share).alias("week_min_stores"))
+    # As decimals, so that ties round alike in whatever order stores were summed.
+    e = F.col("expected_stores").cast("decimal(18,6)")
+
+    def part(share: float):
+        return F.bround(e * F.lit(Decimal(str(share))), 2).cast("double")
+
+    return j.select(*OPTION_KEYS, "option_grade", part(p.launch_share).alias("launch_min"),
+                    part(p.week_share).alias("week_min_stores"))

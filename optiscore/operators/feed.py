@@ -20,7 +20,7 @@ def late_sales_by_week(wh: Warehouse, p: ScoringParams) -> DataFrame:
     """Per week of sale: distinct till lines, units and net value, and the part
     of each loaded after the week closed (after the end of its last day).
 
-    A line delivered twice counts once.  Lines are hashed once on
+    A line delivered twice counts once, as loaded when its first copy was.  Lines are hashed once on
     (week, line_id) for the dedup; the weekly sums are then combined map-side.
     """
     first, last, _, _ = wh_dates(wh, p)
@@ -35,7 +35,7 @@ def late_sales_by_week(wh: Warehouse, p: ScoringParams) -> DataFrame:
     late = (F.col("loaded_at") >= F.date_add("week_end", 1).cast("timestamp")).cast("int")
     distinct = (lines.groupBy("pcal_week_key", "line_id")
                 .agg(F.max("units").alias("units"), F.max("net_value").alias("net_value"),
-                     F.max(late).alias("late")))
+                     F.min(late).alias("late")))
     is_late = F.col("late") == 1
     return (distinct.groupBy("pcal_week_key")
             .agg(F.count(F.lit(1)).alias("lines"),

@@ -5,7 +5,7 @@ group inside a single task, so one class or peer group holding a large share
 of all options becomes one long task.  ``rank_in_groups`` gives the same
 ranks with work spread over many tasks:
 
-1. range-partition the rows on (group, metric) and sort each partition, so a
+1. range-partition the rows on (group, metric, ties) and sort each partition, so a
    large group spans several partitions in order;
 2. number the rows of each partition (consecutive ids, one run per group);
 3. count each group's rows per partition (a table of groups x partitions)
@@ -14,11 +14,6 @@ ranks with work spread over many tasks:
 
 The numbered rows are written below the shared checkpoint folder before they
 are used twice, so the ids cannot change between the count and the join.
-
-That costs a sampling job, a shuffle and a write, which only pays off for
-large groups.  So the size of the largest group is checked first (one small
-aggregate); groups up to ``SINGLE_TASK_GROUP_ROWS`` are ranked by a window,
-one spillable sort per group, and larger ones across tasks as above.
 """
 
 from __future__ import annotations
@@ -29,31 +24,16 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .joins import key_join
 
-# Largest group ranked inside one task (a sort of this many option rows is a
-# few seconds); anything larger is ranked across tasks.
-SINGLE_TASK_GROUP_ROWS = 2_000_000
-
-
-def rank_in_groups(df: DataFrame, group: list[str], metric: str,
-                   single_task_rows: int = SINGLE_TASK_GROUP_ROWS) -> DataFrame:
+def rank_in_groups(df: DataFrame, group: list[str], metric: str, ties: list[str]) -> DataFrame:
     """df with ``_rank`` (1-based position in its group by ``metric`` descending,
     nulls last) and ``_n`` (rows in the group).
 
-    Tied values get consecutive ranks in no particular order; a tier cut-off
-    read from the ranks (the metric value at a rank) is the same either way.
+    Tied values are ranked by the columns ``ties``, which also spread a group of
+    equal or missing values over several partitions.
     """
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_rows:
-        order = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
-        return (df.withColumn("_rank", F.row_number().over(order))
-                .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*group))))
-    return _rank_across_tasks(df, group, metric)
-
-
-def _rank_across_tasks(df: DataFrame, group: list[str], metric: str) -> DataFrame:
-    order = F.col(metric).desc_nulls_last()
-    numbered = (df.repartitionByRange(*[F.col(g) for g in group], order)
-                .sortWithinPartitions(*group, order)
+    order = [F.col(metric).desc_nulls_last(), *ties]
+    numbered = (df.repartitionByRange(*[F.col(g) for g in group], *order)
+                .sortWithinPartitions(*group, *order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_row", F.monotonically_increasing_id()))
     numbered = materialize(numbered, "ranked")

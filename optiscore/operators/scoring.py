@@ -129,7 +129,7 @@ def rank_cutoffs(df: DataFrame, group: list[str], metric: str, shares: list[str]
     per group with columns ``<prefix>1..k``.
     """
     active = df.where(F.col("exclusion_code") == 0)
-    ranked = rank_in_groups(active.select(*group, metric, *shares), group, metric)
+    ranked = rank_in_groups(active.select(*group, metric, "option", *shares), group, metric, ["option"])
     tier = None
     for k, s in enumerate(shares, start=1):
         cond = F.col("_rank") <= F.ceil(F.col(s) * F.col("_n"))

@@ -44,7 +44,8 @@ def run_extract(spark: SparkSession, warehouse: str, out_path: str,
     run = ScoringRun(Warehouse(spark, warehouse), params)
     return write_by_department(run.weekly_inventory, out_path,
                                sort_by=["pl_year", "pl_week", "plu", "colour", "store_number"],
-                               spread_by=["plu", "colour"], fmt=fmt)
+                               spread_by=["plu", "colour"], fmt=fmt,
+                               departments=params.departments)
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -82,8 +83,9 @@ def run_scoring(spark: SparkSession, warehouse: str, out_dir: str,
                  if inventory_path else None)
     run = ScoringRun(wh, params, inventory=inventory)
     paths = _paths(out_dir)
-    write_by_department(run.option_metrics.select(*CHECKPOINT_COLUMNS), paths["option_metrics"])
-    write_by_department(run.class_plan_actual, paths["class_plan"])
+    write_by_department(run.option_metrics.select(*CHECKPOINT_COLUMNS), paths["option_metrics"],
+                        departments=params.departments)
+    write_by_department(run.class_plan_actual, paths["class_plan"], departments=params.departments)
     # Score from the saved checkpoint, exactly as a rescoring run will.
     sc = Scoring(read_by_department(spark, paths["option_metrics"], CHECKPOINT_COLUMNS),
                  read_by_department(spark, paths["class_plan"], CLASS_PLAN_COLUMNS))

@@ -19,7 +19,7 @@ from ..config import DEFAULT_PARAMS
 from ..functions.columns import OPTION_KEYS, is_hardline
 from ..operators import clean, enrich, extracts, feed, overrides, scoring
 from ..operators.metrics import OPTION_METRICS_COLUMNS
-from ..session import new_work_dir
+from ..session import is_folder, new_work_dir
 from ..sources.tables import Warehouse, table_path
 from ..streaming import weekly_sales as stream
 from . import jobs
@@ -461,7 +461,7 @@ def weekly_sales_stream(spark, folder):
     """Stream the till feed through the weekly loader and read the table back."""
     work = new_work_dir(spark, "weekly_sales")
     feed = table_path(folder, "till_sales")
-    if os.path.isdir(feed):
+    if is_folder(spark, feed):
         lines = stream.till_stream(spark, feed)
     else:
         lines = stream.till_stream(spark, folder, file_glob=os.path.basename(feed))
@@ -471,3 +471,16 @@ def weekly_sales_stream(spark, folder):
                                          os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return stream.read_weekly_sales(spark, os.path.join(work, "table"))
+
+
+def weekly_sales_reconcile(spark, folder):
+    """Lines and units per week in the streamed table and in the feed itself."""
+    streamed = weekly_sales_stream(spark, folder)
+    wh = Warehouse(spark, folder)
+    batch = stream.weekly_sales_batch(spark.read.parquet(table_path(folder, "till_sales")), wh.calendar)
+    return stream.reconcile(streamed, batch)
+
+
+def option_sku_conflicts(spark, folder):
+    """Options whose SKUs disagree on initial price or store grade."""
+    return clean.option_sku_conflicts(Warehouse(spark, folder).skus)

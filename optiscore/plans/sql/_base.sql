@@ -146,8 +146,8 @@ expected AS (
 ),
 cov AS (
   SELECT dept_code, plu, colour, option_grade,
-         round_even(expected_stores * 0.6::DOUBLE, 2) AS launch_min,
-         round_even(expected_stores * 0.35::DOUBLE, 2) AS week_min_stores
+         round_even(expected_stores::DECIMAL(18,6) * 0.6::DECIMAL(3,2), 2)::DOUBLE AS launch_min,
+         round_even(expected_stores::DECIMAL(18,6) * 0.35::DECIMAL(3,2), 2)::DOUBLE AS week_min_stores
   FROM expected
 ),
 promo AS (

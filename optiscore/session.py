@@ -45,6 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any storage that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

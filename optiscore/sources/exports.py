@@ -68,7 +68,8 @@ def read_planner_table(spark: SparkSession, path: str, name: str,
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # Spreadsheets double the quotes inside a cell and allow line breaks there.
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     df = drop_index_columns(normalize_column_names(reader.load(path)))
     required = REQUIRED_COLUMNS[name]
     missing = [c for c in required if c not in df.columns]

@@ -1,8 +1,8 @@
 """Sinks: partitioned tables replaced one department at a time, and plain
 report tables.
 
-Partitioned writes use dynamic partition overwrite, so a run replaces only
-the departments it produced.  Spark's commit protocol stages the files and
+Partitioned writes of some departments use dynamic partition overwrite, so a run
+replaces only the departments in its scope.  Spark's commit protocol stages the files and
 moves whole partitions at job commit, so a run stopped half-way leaves the
 previous partitions untouched and a rerun leaves no duplicates.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # An empty file holding the table's schema, so a table with no partitions yet
 # still reads back with all its columns.  Names starting with "_" are skipped
@@ -20,8 +21,12 @@ SCHEMA_FOLDER = "_schema"
 
 
 def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = None,
-                        spread_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write df partitioned by dept_code, replacing only the departments in df.
+                        spread_by: list[str] | None = None, fmt: str = "parquet",
+                        departments: tuple[str, ...] | None = None) -> str:
+    """Write df partitioned by dept_code, replacing the departments in scope.
+
+    Without ``departments`` the whole table is replaced.  With them, others keep
+    their rows, and a department in scope that has no rows left is emptied.
 
     A department can hold a large share of all rows, so it is never funnelled
     into one task: with ``spread_by`` the rows are hashed on the department
@@ -31,8 +36,12 @@ def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = No
     """
     out = df.repartition("dept_code", *spread_by) if spread_by else df
     out = out.sortWithinPartitions("dept_code", *(sort_by or []))
+    seen = Observation()
+    if departments:
+        out = out.observe(seen, *[F.count(F.when(F.col("dept_code") == d, 1)).alias(f"d{i}")
+                                  for i, d in enumerate(departments)])
     writer = (out.write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
+              .option("partitionOverwriteMode", "dynamic" if departments else "static")
               .partitionBy("dept_code")
               .format(fmt))
     if fmt == "csv":
@@ -43,6 +52,10 @@ def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = No
                   .option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     writer.save(path)
+    for i, department in enumerate(departments or ()):
+        if not seen.get[f"d{i}"]:
+            empty = df.limit(0).drop("dept_code").write.mode("overwrite").format(fmt)
+            empty.option("header", True).save(os.path.join(path, f"dept_code={department}"))
     df.limit(0).write.mode("overwrite").parquet(os.path.join(path, SCHEMA_FOLDER))
     return path
 

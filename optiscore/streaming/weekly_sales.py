@@ -1,20 +1,15 @@
 """Streaming load of the till feed into weekly sales per SKU, store and week.
 
-The feed arrives in load order (``loaded_at``); lines may be re-sent as exact
-copies and may arrive weeks after their sale.  The stream
-
-1. drops re-sent lines with ``dropDuplicatesWithinWatermark`` on ``line_id``,
-   watermarked on the arrival time, so dedup state is bounded by the re-send
-   horizon, not by the size of the feed;
-2. maps each line's sale date to its planning week (static calendar join);
-3. in ``foreachBatch`` sums the micro-batch per (sku, store, week) and writes
-   those partial sums to ``<table>/batch_id=<n>``, overwriting that folder.
-
-A replayed micro-batch after a restart rewrites its own folder, so nothing is
-counted twice, and late lines simply land in a later batch: no state is kept
-per sale week and no line is ever dropped for lateness.  ``read_weekly_sales``
-folds the batches into one row per key; ``compact_weekly_sales`` rewrites
-them as a single key-unique table.
+Lines may be re-sent as exact copies, out of order, and weeks after their sale.
+Each micro-batch
+
+1. lands its lines below ``<table>/lines``, by batch and planning week;
+2. sums the weeks it touched again from all their landed lines, counting each
+   ``line_id`` once, and replaces those weeks in ``<table>/weekly``.
+
+No line is dropped for its delay, and a batch repeated after a restart replaces
+what it wrote before, so nothing is counted twice.  The work of a batch follows
+the weeks that it touches, not the length of the history.
 """
 
 from __future__ import annotations
@@ -29,6 +24,10 @@ from ..sources.tables import REQUIRED_COLUMNS
 WEEKLY_KEYS = ["sku", "store_number", "pcal_week_key"]
 WEEKLY_COLUMNS = WEEKLY_KEYS + ["units", "retail_value", "net_value", "margin_value", "lines"]
 
+WEEKLY_SCHEMA = (
+    "sku bigint, store_number int, units bigint, retail_value decimal(28,2), net_value decimal(28,2), "
+    "margin_value decimal(28,2), lines bigint, pcal_week_key int")
+
 TILL_STREAM_SCHEMA = (
     "line_id bigint, sku bigint, store_number int, sale_date date, sale_ts timestamp, "
     "promo_code string, units int, retail_value decimal(18,2), net_value decimal(18,2), "
@@ -46,58 +45,53 @@ def till_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def distinct_lines(lines: DataFrame, resend_horizon: str = "2 days") -> DataFrame:
-    """Drop copies of a line delivered more than once within the re-send horizon."""
-    return (lines.withWatermark("loaded_at", resend_horizon)
-            .dropDuplicatesWithinWatermark(["line_id"]))
-
-
 def batch_weekly_sums(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sum till lines per SKU, store and planning week (nulls as 0)."""
     days = F.broadcast(calendar.select("cal_date", "pcal_week_key").distinct())
-    dec0 = F.lit(0).cast("decimal(18,2)")
-    return (lines.join(days, lines.sale_date == days.cal_date)
-            .groupBy(*WEEKLY_KEYS)
+    return _sums(lines.join(days, lines.sale_date == days.cal_date))
+
+
+def _sums(dated: DataFrame) -> DataFrame:
+    def total(name: str):
+        return F.sum(F.coalesce(name, F.lit(0).cast("decimal(18,2)"))).cast("decimal(28,2)").alias(name)
+
+    return (dated.groupBy(*WEEKLY_KEYS)
             .agg(F.sum(F.coalesce("units", F.lit(0))).cast("bigint").alias("units"),
-                 F.sum(F.coalesce("retail_value", dec0)).alias("retail_value"),
-                 F.sum(F.coalesce("net_value", dec0)).alias("net_value"),
-                 F.sum(F.coalesce("margin_value", dec0)).alias("margin_value"),
+                 total("retail_value"), total("net_value"), total("margin_value"),
                  F.count(F.lit(1)).alias("lines")))
 
 
 def start_weekly_sales_stream(spark: SparkSession, lines: DataFrame, calendar: DataFrame,
-                              table_path: str, checkpoint_path: str,
-                              resend_horizon: str = "2 days", available_now: bool = True):
+                              table_path: str, checkpoint_path: str, available_now: bool = True):
     """Start the streaming load; returns the StreamingQuery."""
-    deduped = distinct_lines(lines, resend_horizon)
+    landed, weekly = os.path.join(table_path, "lines"), os.path.join(table_path, "weekly")
     days = calendar.select("cal_date", "pcal_week_key").distinct()
+    # An empty table to read, should the feed hold no line.
+    spark.createDataFrame([], WEEKLY_SCHEMA).write.mode("append").partitionBy("pcal_week_key").parquet(weekly)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch_weekly_sums(batch, days)
-        (sums.write.mode("overwrite")
-         .parquet(os.path.join(table_path, f"batch_id={batch_id}")))
-
-    writer = (deduped.writeStream.foreachBatch(write_batch)
+        session = batch.sparkSession
+        own = os.path.join(landed, f"batch_id={batch_id}")
+        dated = batch.join(F.broadcast(days), batch.sale_date == days.cal_date).drop("cal_date")
+        dated.write.mode("overwrite").partitionBy("pcal_week_key").parquet(own)
+        schema = f"{TILL_STREAM_SCHEMA}, pcal_week_key int"
+        # At most one row per calendar week.
+        weeks = [r[0] for r in session.read.schema(schema).parquet(own).select("pcal_week_key").distinct().collect()]
+        if weeks:
+            touched = session.read.schema(schema).parquet(landed).where(F.col("pcal_week_key").isin(weeks))
+            (_sums(touched.dropDuplicates(["pcal_week_key", "line_id"]))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("pcal_week_key").parquet(weekly))
+
+    writer = (lines.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_weekly_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    """The key-updated view of the table: one row per SKU, store and week."""
-    parts = spark.read.parquet(table_path)
-    return (parts.groupBy(*WEEKLY_KEYS)
-            .agg(F.sum("units").cast("bigint").alias("units"),
-                 F.sum("retail_value").cast("decimal(28,2)").alias("retail_value"),
-                 F.sum("net_value").cast("decimal(28,2)").alias("net_value"),
-                 F.sum("margin_value").cast("decimal(28,2)").alias("margin_value"),
-                 F.sum("lines").cast("bigint").alias("lines")))
-
-
-def compact_weekly_sales(spark: SparkSession, table_path: str, out_path: str) -> str:
-    """Fold all batches into one key-unique table at ``out_path``."""
-    read_weekly_sales(spark, table_path).write.mode("overwrite").parquet(out_path)
-    return out_path
+    """The loaded table: one row per SKU, store and week."""
+    return spark.read.schema(WEEKLY_SCHEMA).parquet(os.path.join(table_path, "weekly")).select(*WEEKLY_COLUMNS)
 
 
 def weekly_sales_batch(till: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -111,5 +105,19 @@ def weekly_sales_batch(till: DataFrame, calendar: DataFrame) -> DataFrame:
                        F.col("lines").cast("bigint"))
 
 
-__all__ = ["till_stream", "start_weekly_sales_stream", "read_weekly_sales",
-           "compact_weekly_sales", "weekly_sales_batch", "REQUIRED_COLUMNS"]
+def reconcile(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Weekly lines and units on both sides, and whether they agree; 0 where a side lacks the week."""
+    def side(sums: DataFrame, is_stream: int) -> DataFrame:
+        return sums.select("pcal_week_key", "lines", "units", F.lit(is_stream).alias("stream"))
+
+    def total(name: str, is_stream: int):
+        return F.sum(F.when(F.col("stream") == is_stream, F.col(name)).otherwise(F.lit(0))).cast("bigint")
+
+    return (side(streamed, 1).unionByName(side(batch, 0)).groupBy("pcal_week_key")
+            .agg(total("lines", 1).alias("stream_lines"), total("lines", 0).alias("batch_lines"),
+                 total("units", 1).alias("stream_units"), total("units", 0).alias("batch_units"))
+            .withColumn("matches", F.expr("stream_lines = batch_lines and stream_units = batch_units")))
+
+
+__all__ = ["reconcile", "till_stream", "start_weekly_sales_stream", "read_weekly_sales",
+           "weekly_sales_batch", "REQUIRED_COLUMNS"]

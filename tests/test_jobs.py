@@ -33,6 +33,7 @@ def test_extract_replaces_only_extracted_departments(spark, wh_dir, tmp_out):
     jobs.run_extract(spark, wh_dir, path, DEFAULT_PARAMS.with_(departments=(dept,), min_units=10**9))
     after = {d: n for d, n in jobs.read_extract(spark, path).groupBy("dept_code").count().collect()}
     assert {d: n for d, n in after.items() if d != dept} == {d: n for d, n in before.items() if d != dept}
+    assert dept not in after
     # Rerunning the full extract restores the same rows, with no duplicates.
     jobs.run_extract(spark, wh_dir, path)
     again = jobs.read_extract(spark, path)
@@ -120,18 +121,17 @@ def test_stream_equals_batch_and_restarts_without_double_counting(spark, wh_dir,
     cal = spark.read.parquet(os.path.join(wh_dir, "calendar_days.parquet"))
     feed = os.path.join(tmp_out, "feed")
     cut = till.approxQuantile("line_id", [0.5], 0.0)[0]
-    till.where(F.col("line_id") <= cut).coalesce(1).write.parquet(os.path.join(feed, "part1"))
+    till.where(F.col("line_id") > cut).coalesce(1).write.parquet(os.path.join(feed, "part1"))
     first = spark.read.parquet(os.path.join(feed, "part1"))
-    rest = till.where(F.col("line_id") > cut)
+    rest = till.where(F.col("line_id") <= cut)
     table, ckpt = os.path.join(tmp_out, "table"), os.path.join(tmp_out, "ckpt")
-    q = ws.start_weekly_sales_stream(spark, ws.till_stream(spark, feed + "/*"), cal, table, ckpt,
-                                     resend_horizon="3650 days")
+    q = ws.start_weekly_sales_stream(spark, ws.till_stream(spark, feed + "/*"), cal, table, ckpt)
     q.awaitTermination()
     # Second delivery after a restart: the remaining lines plus re-sent copies.
     resent = first.orderBy("line_id").limit(50)
+    # The second delivery also holds lines older than any in the first.
     rest.unionByName(resent).coalesce(1).write.parquet(os.path.join(feed, "part2"))
-    q = ws.start_weekly_sales_stream(spark, ws.till_stream(spark, feed + "/*"), cal, table, ckpt,
-                                     resend_horizon="3650 days")
+    q = ws.start_weekly_sales_stream(spark, ws.till_stream(spark, feed + "/*"), cal, table, ckpt)
     q.awaitTermination()
     got = sorted(tuple(r) for r in ws.read_weekly_sales(spark, table).collect())
     want = sorted(tuple(r) for r in ws.weekly_sales_batch(till, cal).collect())

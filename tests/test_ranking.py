@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from optiscore.operators.ranking import count_in_groups, rank_in_groups
@@ -21,13 +20,12 @@ def _skewed_rows():
     return rows
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6], ids=["across_tasks", "one_task"])
-def test_ranks_match_a_sort_of_each_group(spark, single_task_rows):
+def test_ranks_match_a_sort_of_each_group(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         rows = _skewed_rows()
         df = spark.createDataFrame(rows, "dept string, grp string, v double, flag boolean")
-        ranked = rank_in_groups(df, ["dept", "grp"], "v", single_task_rows=single_task_rows)
+        ranked = rank_in_groups(df, ["dept", "grp"], "v", ["flag"])
         parts = df.repartitionByRange(8, "dept", "grp", F.col("v").desc_nulls_last())
         assert parts.select(F.spark_partition_id()).distinct().count() > 2
         got = defaultdict(list)
