@@ -12,6 +12,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from optiscore.session import materialize
+
 # Words are runs of letters, digits and non-ASCII characters, in lower case.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -67,7 +69,7 @@ def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINM
     Returns key, line (from 0), notice (its position in ``notices``), label and
     share, the part of the notice's distinct words in the line.
 
-    Words are ordered by how many lines hold them, rarest first.  A line that
+    Words are ordered by how many of the long enough lines hold them, rarest first.  A line that
     meets the threshold must hold one of a notice's first
     ``size - needed + 1`` words, so only lines with such a word are candidates
     (prefix filter); they need enough words (length filter) and enough words at
@@ -79,7 +81,11 @@ def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINM
     vocabulary = sorted({w for _, _, words in known for w in words})
     lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
     in_notices = F.array(*[F.lit(w) for w in vocabulary])
-    held = lines.select("key", "line", F.array_intersect(words_of(F.col("text")), in_notices).alias("held"))
+    fewest = min(math.ceil(containment * len(words) - 1e-9) for _, _, words in known)
+    # Saved, as it is read twice: lines too short for every notice are gone by then.
+    held = materialize(
+        lines.select("key", "line", F.array_intersect(words_of(F.col("text")), in_notices).alias("held"))
+        .where(F.size("held") >= fewest), "notice-words")
 
     counts = held.select(F.explode("held").alias("word")).groupBy("word").count()
     frequency = {r.word: r["count"] for r in counts.collect()}  # at most one row per notice word
@@ -126,7 +132,8 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES, key: str =
             hits = F.filter(hits, lambda i: reduce(Column.__and__, [
                 F.get(F.col("_words"), i + k) == word for k, word in enumerate(rest, 1)]))
         places = F.transform(hits, lambda i: F.struct(i.cast("long").alias("at"), F.lit(label).alias("label")))
-        return F.when(F.array_contains("_words", first), places).otherwise(
+        whole = reduce(Column.__and__, [F.array_contains("_words", word) for word in phrase.split()])
+        return F.when(whole, places).otherwise(
             F.array().cast("array<struct<at:bigint,label:string>>"))
 
     return split.select(key, F.size("_words").cast("long").alias("n_words"),
