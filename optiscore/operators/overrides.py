@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (clothing_label, clothing_total, hardline_label,
-                                 hardline_total)
+                                 hardline_total, is_hardline)
 from .scoring import CLOTHING_ROS_POINTS, HARDLINE_ROS_POINTS, SELL_THROUGH_POINTS
 
 # Cells of the published cut-off tables: (level, metric, column prefix, tiers,
@@ -39,7 +39,6 @@ def item_overrides_apply(metrics: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def _cells(table: DataFrame, group_col: str, specs) -> DataFrame:
-    from ..functions.columns import is_hardline
     parts = []
     for level, metric, prefix, tiers, division in specs:
         for t in tiers:
@@ -136,3 +135,50 @@ def rescore_clothing(summary: DataFrame, effective: DataFrame) -> DataFrame:
     s = s.withColumn("total_score", clothing_total("ros_score", "md_score", "sell_through_score"))
     s = s.withColumn("label", clothing_label("total_score"))
     return s.select(*summary.columns)
+
+
+def _filled_cuts(sheet: DataFrame, group: str, cells: list[str]) -> DataFrame:
+    """Cut-offs of a published table as planners left it: a value of 0 or more in
+    a cell's ``_man`` column replaces the computed one.  Of repeated rows the last
+    one counts."""
+    def number(name):
+        return F.when(~F.isnan(name), F.col(name))
+
+    last = sheet.groupBy("dept_code", group).agg(F.max_by(F.struct(
+        *[F.when(number(f"{c}_man") >= 0, F.col(f"{c}_man")).otherwise(number(c)).alias(f"_{c}") for c in cells]),
+        "cutoff_row").alias("_cuts"))
+    return last.select("dept_code", F.col(group).alias(f"_{group}"), "_cuts.*")
+
+
+def rescore_sheet(summary: DataFrame, class_sheet: DataFrame, peer_sheet: DataFrame) -> DataFrame:
+    """A planner's summary sheet, all rows and columns, scored against filled-in cut-off tables.
+
+    Missing figures and cut-offs earn nothing.  Margin is scored for hardline only,
+    markdown for clothing only.
+    """
+    tiers = {m: [f"_{m}_tier{t}" for t in n] for m, n in
+             {"ros_v": (1, 2, 3), "ros_m": (1, 2, 3), "st": (1, 2), "md": (1, 2)}.items()}
+    classes = _filled_cuts(class_sheet, "class_name", [c[1:] for m in ("ros_v", "ros_m") for c in tiers[m]])
+    peers = _filled_cuts(peer_sheet, "peer_group", [c[1:] for m in ("st", "md") for c in tiers[m]])
+    measures = {"ros_v": "ros_value_final", "ros_m": "ros_margin_value", "st": "avg_sell_through", "md": "md_pct_sls"}
+    s = summary.withColumns({f"_{m}": F.when(~F.isnan(c), F.col(c)) for m, c in measures.items()})
+    s = s.withColumn("_peer_group", F.when(F.col("merch_type") == "Y", F.lit("Y")).otherwise(F.lit("NonY")))
+    s = s.withColumn("_class_name", F.col("class_name"))
+    s = s.join(classes, ["dept_code", "_class_name"], "left").join(peers, ["dept_code", "_peer_group"], "left")
+
+    def score(measure, points):
+        return _score_or_zero(f"_{measure}", tiers[measure], points)
+
+    hard = is_hardline()
+    s = s.withColumns({
+        "ros_score": F.when(hard, score("ros_v", HARDLINE_ROS_POINTS)).otherwise(score("ros_v", CLOTHING_ROS_POINTS)),
+        "ros_margin_score": F.when(hard, score("ros_m", HARDLINE_ROS_POINTS)),
+        "sell_through_score": score("st", SELL_THROUGH_POINTS),
+        "md_score": F.when(~hard, score("md", (1.0, 0.5)))})
+    s = s.withColumn("total_score", F.when(
+        hard, hardline_total("ros_score", "ros_margin_score", "sell_through_score", "merch_type"))
+        .otherwise(clothing_total("ros_score", "md_score", "sell_through_score")))
+    s = s.withColumn("label", F.when(hard, hardline_label("total_score", "merch_type"))
+                     .otherwise(clothing_label("total_score")))
+    scores = ["ros_score", "ros_margin_score", "sell_through_score", "md_score", "total_score", "label"]
+    return s.select(*[c for c in summary.columns if c not in scores], *scores)

@@ -19,14 +19,18 @@ work to each other only through those tables:
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, ScoringParams
+from ..functions.columns import is_hardline
 from ..operators import extracts, overrides, scoring
-from ..operators.metrics import CHECKPOINT_COLUMNS
-from ..sources.sinks import read_by_department, write_by_department, write_table
+from ..operators.metrics import CHECKPOINT_COLUMNS, OPTION_METRICS_COLUMNS
+from ..session import materialize
+from ..sources.sinks import (publish_by_department, read_by_department, write_by_department, write_csv_report,
+                             write_table)
 from ..sources.tables import Warehouse
 from .run import Scoring, ScoringRun
 
@@ -145,5 +149,42 @@ def run_threshold_rescoring(spark: SparkSession, run_dir: str, threshold_edits:
     return out
 
 
+def rescore_planner_sheets(summary: DataFrame, class_sheet: DataFrame, peer_sheet: DataFrame,
+                           out_path: str) -> DataFrame | None:
+    """Rescore a planner's summary sheet, publish it as CSV and return it.
+
+    The sheets themselves stay as they are.  Returns None, writing nothing, when
+    the summary or both cut-off tables are empty.
+    """
+    if summary.isEmpty() or (class_sheet.isEmpty() and peer_sheet.isEmpty()):
+        return None
+    rescored = materialize(overrides.rescore_sheet(summary, class_sheet, peer_sheet), "planner_sheet")
+    write_csv_report(rescored, out_path)
+    return rescored
+
+
+def publish_reports(spark: SparkSession, run_dir: str, departments: DataFrame, out_dir: str) -> DataFrame:
+    """Publish a saved run as four CSV reports per department, below ``out_dir``.
+
+    Returns dept_code, report and data_rows, the records read back.  Earlier
+    reports of these departments are replaced, also when nothing is left.
+    """
+    paths = _paths(run_dir)
+    hardline, clothing = read_summaries(spark, run_dir)
+    departments = departments.select("dept_code").distinct()
+    metrics = read_checkpoint(spark, run_dir)[0].select(*OPTION_METRICS_COLUMNS)
+    published = [publish_by_department(report, scope, os.path.join(out_dir, name)).withColumn("report", F.lit(name))
+                 for name, report, scope in (
+                     ("metrics", metrics, departments),
+                     ("class_cutoffs", spark.read.parquet(paths["class_thresholds"]), departments),
+                     ("peer_cutoffs", spark.read.parquet(paths["peer_thresholds"]), departments))]
+    # The divisions have summaries with different columns.
+    for division, report, scope in (("hardline", hardline, is_hardline()), ("clothing", clothing, ~is_hardline())):
+        done = publish_by_department(report, departments.where(scope), os.path.join(out_dir, f"summary_{division}"))
+        published.append(done.withColumn("report", F.lit("summary")))
+    return reduce(DataFrame.unionByName, published).select("dept_code", "report", "data_rows")
+
+
 __all__ = ["run_extract", "run_scoring", "run_item_rescoring", "run_threshold_rescoring",
-           "read_extract", "read_checkpoint", "read_summaries", "effective_thresholds", "F"]
+           "read_extract", "read_checkpoint", "read_summaries", "effective_thresholds",
+           "rescore_planner_sheets", "publish_reports", "F"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS
 from ..functions.columns import OPTION_KEYS, is_hardline
-from ..operators import clean, enrich, extracts, feed, overrides, scoring
+from ..operators import clean, enrich, extracts, feed, overrides, reviews, scoring
 from ..operators.metrics import OPTION_METRICS_COLUMNS
 from ..session import is_folder, new_work_dir
 from ..sources.tables import Warehouse, table_path
@@ -484,3 +484,62 @@ def weekly_sales_reconcile(spark, folder):
 def option_sku_conflicts(spark, folder):
     """Options whose SKUs disagree on initial price or store grade."""
     return clean.option_sku_conflicts(Warehouse(spark, folder).skus)
+
+
+# ------------------------------------------------------------------ reviews
+
+EARLIER, LATER = {"start_week": 1001, "end_week": 1052}, {"start_week": 1027, "end_week": 1078}
+
+
+def class_label_drift(spark, folder):
+    """Options whose label differs between two saved runs of overlapping periods."""
+    columns = ["dept_code", "class_name", "option", "label", "total_score"]
+    runs = []
+    for period in (EARLIER, LATER):
+        out = new_work_dir(spark, "scoring")
+        jobs.run_scoring(spark, folder, out, DEFAULT_PARAMS.with_(**period))
+        hardline, clothing = jobs.read_summaries(spark, out)
+        runs.append(hardline.select(*columns).unionByName(clothing.select(*columns)))
+    return reviews.label_drift(*runs)
+
+
+def store_grade_moves(spark, folder):
+    """Each store's grade, company and format in two periods."""
+    wh = Warehouse(spark, folder)
+    history = wh.raw("store_history")
+    runs = [ScoringRun(wh, DEFAULT_PARAMS.with_(**period)) for period in (EARLIER, LATER)]
+    return reviews.store_grade_moves(
+        *[enrich.store_grade_by_value(run.store_dept_sales, run.p) for run in runs],
+        *[reviews.store_attributes(wh.stores, history, run.bounds[1]) for run in runs])
+
+
+def sales_scoring_coverage(spark, folder):
+    """Where each department's till lines end up: scored, or left out and why."""
+    run = _run(spark, folder)
+    return reviews.sales_scoring_coverage(run.wh, run.skus, run.comparable_stores, run.qualifying_options,
+                                          run.weekly_inventory, run.p)
+
+
+def markdown_response(spark, folder):
+    """Units and net sales of each option around its head-office price cuts."""
+    run = _run(spark, folder)
+    return reviews.markdown_response(run.wh, run.skus, run.p)
+
+
+def publish_reports(spark, folder):
+    """Full scoring run, published as CSV reports per department; their record counts."""
+    run_dir = os.path.dirname(_scoring_job(spark, folder)["option_metrics"])
+    return jobs.publish_reports(spark, run_dir, Warehouse(spark, folder).skus, new_work_dir(spark, "reports"))
+
+
+def planner_sheet_rescore(spark, folder):
+    """A planner's summary sheet rescored with the cut-off tables as filled in."""
+    wh = Warehouse(spark, folder)
+    rescored = jobs.rescore_planner_sheets(wh.raw("planner_summary"), wh.raw("class_cutoff_sheet"),
+                                           wh.raw("peer_cutoff_sheet"), new_work_dir(spark, "sheet"))
+    if rescored is None:
+        return spark.createDataFrame(
+            [], "sheet_row bigint, dept_code string, option string, ros_score double, ros_margin_score double, "
+                "sell_through_score double, md_score double, total_score double, label string")
+    return rescored.select("sheet_row", "dept_code", "option", "ros_score", "ros_margin_score",
+                           "sell_through_score", "md_score", "total_score", "label")

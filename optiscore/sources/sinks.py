@@ -84,7 +84,37 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+# Values come back as they were: quotes doubled, blanks and line breaks kept.
+CSV_REPORT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Missing values are written as nothing, empty text as two quotes; a marker that
+# no text holds keeps them apart when read.
+CSV_REPORT_READ = CSV_REPORT | {"multiLine": True, "nullValue": "\0"}
+
+
 def write_csv_report(df: DataFrame, path: str) -> str:
-    """A single-header CSV copy of a report, for planners' spreadsheets."""
-    (df.write.mode("overwrite").option("header", True).csv(path))
+    """A CSV copy of a report, each file with a header, for planners' spreadsheets."""
+    df.write.mode("overwrite").options(**CSV_REPORT).csv(path)
     return path
+
+
+def publish_by_department(report: DataFrame, departments: DataFrame, path: str) -> DataFrame:
+    """Replace the CSV reports of ``departments`` and count the records they now hold.
+
+    Each department has a folder ``department=<code>`` of files with all columns
+    of ``report``, dept_code included.  One without rows gets a file with the
+    header alone.  Folders of other departments stay.  Returns dept_code and
+    data_rows for each of ``departments``, read back from the files.
+    """
+    def write(df, **options):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("department")
+         .options(**(CSV_REPORT | options)).csv(path))
+
+    write(report.join(departments, "dept_code", "left_semi").select(*report.columns)
+          .withColumn("department", F.col("dept_code")))
+    header = [F.lit(c).alias(c) for c in report.columns]
+    write(departments.join(report, "dept_code", "left_anti")
+          .select(F.col("dept_code").alias("department"), *header), header=False)
+    fields = ", ".join(f"`{c}` string" for c in [*report.columns, "department"])
+    stored = departments.sparkSession.read.schema(fields).options(**CSV_REPORT_READ).csv(path)
+    counts = stored.groupBy(F.col("department").alias("dept_code")).agg(F.count(F.lit(1)).alias("data_rows"))
+    return departments.join(counts, "dept_code", "left").fillna(0, ["data_rows"])

@@ -12,7 +12,6 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Columns each job reads, with their expected Spark SQL types.
 REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
@@ -22,7 +21,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
         "pcal_week_key": "int",
     },
     "store_master": {
-        "store_number": "int", "store_company": "string",
+        "store_number": "int", "store_company": "string", "store_format": "string",
         "opening_date": "date", "closure_date": "date",
     },
     "product_hierarchy": {
@@ -56,6 +55,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "price_changes": {
         "sku": "bigint", "store_number": "int", "effective_date": "date",
         "change_type": "string", "markdown_value": "decimal(18,2)",
+        "old_price": "decimal(18,2)", "new_price": "decimal(18,2)",
     },
     "merch_plan": {
         "dept_code": "string", "class_name": "string", "pcal_week_key": "int",
@@ -71,6 +71,25 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
         "group_key": "string", "metric": "string", "tier": "int",
         "manual_value": "double", "edited_at": "timestamp",
     },
+    "store_history": {
+        "change_id": "bigint", "store_number": "int", "store_company": "string",
+        "store_format": "string", "valid_from": "date",
+    },
+    # Sheets that planners keep: a summary, and published cut-off tables in
+    # which they may have filled the *_man columns.
+    "planner_summary": {
+        "sheet_row": "bigint", "dept_code": "string", "class_name": "string", "option": "string",
+        "merch_type": "string", "ros_value_final": "double", "ros_margin_value": "double",
+        "avg_sell_through": "double", "md_pct_sls": "double",
+    },
+    "class_cutoff_sheet": {
+        "cutoff_row": "bigint", "dept_code": "string", "class_name": "string",
+        **{f"ros_{m}_tier{t}{man}": "double" for man in ("", "_man") for m in "vm" for t in (1, 2, 3)},
+    },
+    "peer_cutoff_sheet": {
+        "cutoff_row": "bigint", "dept_code": "string", "peer_group": "string",
+        **{f"{m}_tier{t}{man}": "double" for man in ("", "_man") for m in ("st", "md") for t in (1, 2)},
+    },
 }
 
 # Availability flag columns are named sku_<company>_available.
@@ -177,12 +196,3 @@ class Warehouse:
     @property
     def threshold_edits(self) -> DataFrame:
         return self.raw("threshold_edits")
-
-
-def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    """An empty DataFrame with the given DDL schema."""
-    return spark.createDataFrame([], ddl)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)
