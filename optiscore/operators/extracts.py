@@ -126,15 +126,6 @@ def till_weekly(wh: Warehouse, p: ScoringParams) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def sku_week_sales(tw: DataFrame) -> DataFrame:
-    """till_weekly without the promo split: per SKU, store and week."""
-    return (tw.groupBy(*WEEK_KEYS)
-            .agg(F.sum("units").alias("units"),
-                 F.sum("retail_value").alias("retail_value"),
-                 F.sum("net_value").alias("net_value"),
-                 F.sum("margin_value").alias("margin_value")))
-
-
 def sku_totals(tw: DataFrame) -> DataFrame:
     """Period totals per SKU over all stores (pre-aggregated before any product join)."""
     return (tw.groupBy("sku")
@@ -218,14 +209,14 @@ def weekly_inventory(wh: Warehouse, tw: DataFrame, skus: DataFrame,
     A measure side without rows is null (a stock-only week has null sales);
     a row is kept when its five measures, null as 0, add up to more than 0.
     """
-    sales = sku_week_sales(tw).select(
+    sales = tw.select(
         *WEEK_KEYS, F.col("units").alias("s_units"),
         F.col("retail_value").alias("s_value"), F.col("margin_value").alias("s_margin"))
-    stock = stock_weekly(wh, p)
-    facts = sales.join(stock, WEEK_KEYS, "full")
-    facts = facts.join(comparable, "store_number", "left_semi")
-    facts = facts.join(sku_options(skus, p), "sku")
-    facts = semi_join(facts, qualifying, OPTION_KEYS)
+    # Sales and stock are stacked, not joined: the one grouping below brings them
+    # together.  Only SKUs of qualifying options are looked up.
+    scope = semi_join(sku_options(skus, p), qualifying, OPTION_KEYS)
+    facts = (sales.unionByName(stock_weekly(wh, p), allowMissingColumns=True)
+             .join(scope, "sku").join(comparable, "store_number"))
     weekly = (facts.groupBy(*OPTION_KEYS, "store_number", "pcal_week_key")
               .agg(F.sum("s_units").cast("bigint").alias("sales_units"),
                    F.sum("s_value").alias("sales_value"),
