@@ -14,6 +14,8 @@ work to each other only through those tables:
   never the weekly fact.
 * ``run_threshold_rescoring`` reads a scoring run's summaries and threshold
   tables only.
+
+These four remove their intermediate tables once their outputs are written.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from ..config import DEFAULT_PARAMS, ScoringParams
 from ..functions.columns import is_hardline
 from ..operators import extracts, overrides, scoring
 from ..operators.metrics import CHECKPOINT_COLUMNS, OPTION_METRICS_COLUMNS
-from ..session import materialize
+from ..session import materialize, temporary_work_dirs
 from ..sources.sinks import (publish_by_department, read_by_department, write_by_department, write_csv_report,
                              write_table)
 from ..sources.tables import Warehouse
@@ -38,6 +40,7 @@ CLASS_PLAN_COLUMNS = ["dept_code", "class_name", "sales_retail_act", "markdown_a
                       "sales_retail_ap", "markdown_ap", "inflows_act", "intake_ap"]
 
 
+@temporary_work_dirs()
 def run_extract(spark: SparkSession, warehouse: str, out_path: str,
                 params: ScoringParams = DEFAULT_PARAMS, fmt: str = "parquet") -> str:
     """Write the weekly inventory extract, one partition per department.
@@ -71,6 +74,7 @@ def write_scoring_outputs(sc: Scoring, paths: dict[str, str]) -> None:
     write_table(sc.peer_threshold_table, paths["peer_thresholds"])
 
 
+@temporary_work_dirs()
 def run_scoring(spark: SparkSession, warehouse: str, out_dir: str,
                 params: ScoringParams = DEFAULT_PARAMS,
                 inventory_path: str | None = None,
@@ -103,6 +107,7 @@ def read_checkpoint(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataF
             read_by_department(spark, paths["class_plan"], CLASS_PLAN_COLUMNS))
 
 
+@temporary_work_dirs()
 def run_item_rescoring(spark: SparkSession, run_dir: str, item_edits: DataFrame,
                        out_dir: str) -> dict[str, str] | None:
     """Apply item exclusions and multi-flag clears to a saved run and rescore.
@@ -137,6 +142,7 @@ def effective_thresholds(spark: SparkSession, run_dir: str,
                                          threshold_edits)
 
 
+@temporary_work_dirs()
 def run_threshold_rescoring(spark: SparkSession, run_dir: str, threshold_edits: DataFrame,
                             out_dir: str) -> dict[str, str]:
     """Apply manual cut-offs to a saved run's summaries and rescore without re-ranking."""

@@ -11,10 +11,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 
+# Work folders made by the job under way; None outside of such jobs.
+_work_dirs: ContextVar[list | None] = ContextVar("work_dirs", default=None)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "optiscore", driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UTC)."""
@@ -53,7 +59,29 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    made = _work_dirs.get()
+    if made is not None:
+        made.append((spark, path))
+    return path
+
+
+@contextmanager
+def temporary_work_dirs():
+    """Remove the work folders made in this block, or decorated function, at its end.
+
+    For jobs whose results are written elsewhere by then: DataFrames that still
+    read one of these folders cannot be used afterwards.
+    """
+    made: list = []
+    token = _work_dirs.set(made)
+    try:
+        yield
+    finally:
+        _work_dirs.reset(token)
+        for spark, path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def materialize(df, name: str = "stage"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from optiscore.config import DEFAULT_PARAMS
 from optiscore.operators.scoring import SUMMARY_CLOTHING, SUMMARY_HARDLINE
 from optiscore.plans import jobs
+from optiscore.session import checkpoint_root, is_folder, new_work_dir, temporary_work_dirs
 from optiscore.sources.tables import MissingColumnsError, read_table
 from optiscore.streaming import weekly_sales as ws
 
@@ -62,11 +63,25 @@ def test_scoring_run_writes_every_output(spark, scored_run):
         assert man and t.where(F.coalesce(*[F.col(c) for c in man]).isNotNull()).count() == 0
 
 
+def test_work_folders_go_with_their_job(spark):
+    kept = new_work_dir(spark, "kept")
+    with temporary_work_dirs():
+        gone = new_work_dir(spark, "gone")
+        for path in (kept, gone):
+            spark.range(3).write.parquet(path)
+    assert is_folder(spark, kept)
+    with pytest.raises(Exception, match="FileNotFound"):
+        is_folder(spark, gone)
+
+
 def test_empty_scope_still_writes_full_schema(spark, wh_dir, tmp_out):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
     paths = jobs.run_scoring(spark, wh_dir, tmp_out,
                              DEFAULT_PARAMS.with_(departments=("no-such-dept",)))
     hl = spark.read.parquet(paths["summary_hardline"])
     assert hl.count() == 0 and hl.columns == SUMMARY_HARDLINE
+    assert set(os.listdir(root)) == before    # no intermediate table is left
 
 
 def test_rescoring_without_effective_edits_reproduces_the_run(spark, scored_run, tmp_out):
@@ -91,16 +106,15 @@ def test_rescoring_stops_on_empty_edits(spark, scored_run, tmp_out):
 
 def test_excluding_an_option_keeps_it_scored(spark, scored_run, tmp_out):
     run_dir = os.path.dirname(scored_run["option_metrics"])
-    m, _ = jobs.read_checkpoint(spark, run_dir)
-    target = m.where("exclusion_code = 0").orderBy("dept_code", "option").first()
+    reported = [t.select("dept_code", "option", "item_excl") for t in jobs.read_summaries(spark, run_dir)]
+    target = reported[0].unionByName(reported[1]).where("item_excl = 0").orderBy("dept_code", "option").first()
     edits = spark.createDataFrame([(target.dept_code, target.option, 1, 0)],
                                   "dept_code string, option string, item_exclusion int, multi_overwrite int")
     out = jobs.run_item_rescoring(spark, run_dir, edits, tmp_out)
     rows = (spark.read.parquet(out["summary_hardline"]).select("dept_code", "option", "item_excl", "multi", "label")
             .unionByName(spark.read.parquet(out["summary_clothing"]).select("dept_code", "option", "item_excl", "multi", "label"))
             .where((F.col("dept_code") == target.dept_code) & (F.col("option") == target.option)).collect())
-    if rows:
-        assert rows[0].item_excl == 1 and rows[0].multi == 0 and rows[0].label is not None
+    assert [(r.item_excl, r.multi) for r in rows] == [(1, 0)] and rows[0].label is not None
     m2, _ = jobs.read_checkpoint(spark, run_dir)
     assert m2.where("exclusion_code = 1").count() == 0
 
