@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from optiscore.llm import packing, quality_model, quality_rules, repeats, simhash
-from optiscore.session import materialize
+from optiscore.session import materialize, new_work_dir, temporary_work_dirs
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a warehouse folder."""
+    """Apply all stages to the documents of a warehouse folder.
+
+    The table of every stage stays for inspection; what a stage saved on its way
+    to it is removed.
+    """
     table = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        table = materialize(stage(spark, table, folder), name.replace(" ", "-"))
+        path = new_work_dir(spark, name.replace(" ", "-"))
+        with temporary_work_dirs():
+            stage(spark, table, folder).write.parquet(path)
+        table = spark.read.parquet(path)
     return table
