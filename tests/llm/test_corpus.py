@@ -214,3 +214,21 @@ def test_subwords_match_the_library_and_decode(docs, texts):
         assert r.text == text
         want = library.encode(text)
         assert len(r.ids) == len(want) and np.isclose(pieces.score[r.ids].sum(), pieces.score[want].sum())
+
+
+def test_empty_tables_and_repeated_rows(spark, docs, none):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    model = quality_model.train(none, none.withColumn("quality", none.bucket))
+    assert warc.archive_pages(pages).count() == 0
+    assert fingerprints.compare_with_edits(none).count() == 0
+    assert subword.decode_documents(subword.encode_documents(none, file), file).count() == 0
+    assert quality_model.score_documents(none, model).count() == 0
+    # A model that saw no label calls every text as likely good as bad.
+    assert {r.score for r in quality_model.score_documents(docs, model).collect()} == {0.5}
+
+    twice = docs.unionByName(docs)
+    for result in (sharding.assign_shards(twice, 3), simhash.near_duplicates(twice),
+                   fingerprints.compare_with_edits(twice), quality_rules.apply_line_rules(twice),
+                   licenses.scan_licenses(twice), repeats.remove_repeats(twice)):
+        assert result.count() == 2 * docs.count()
