@@ -1,8 +1,8 @@
 """License and copyright notices in documents, in built-in expressions only.
 
 Fixed phrases are located word by word.  Full notices are found by an exact
-set-similarity join: every line whose words contain enough of a notice's words
-is found, without comparing each line with each notice.
+set-similarity join: every stretch of text whose words contain enough of a
+notice's words is found, without comparing each stretch with each notice.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ NOTICES = (
 )
 
 CONTAINMENT = 0.9
+# A notice's words stand within twice as many words of text, or within a sentence.
+SPREAD = 2
+SENTENCE = 20
 # The notices are a parameter held in every task; a table of millions is not one.
 MAX_NOTICES = 10_000
 
@@ -52,39 +55,60 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered(text), F.lit(WORD), F.lit(0))
 
 
-def notice_words(spark, notices) -> list[tuple[int, str, list[str]]]:
-    """Number, label and distinct words of each notice, split as documents are."""
+def notice_words(spark, notices) -> list[tuple[int, str, list[str], int]]:
+    """Number, label, distinct words and reach of each notice, split as documents are.
+
+    The reach is how many consecutive words of a text may hold the notice.
+    """
     if len(notices) > MAX_NOTICES:
         raise ValueError(f"more than {MAX_NOTICES} notices")
     table = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(notices)],
                                   "notice int, label string, text string")
-    rows = table.select("notice", "label", F.array_distinct(words_of(F.col("text"))).alias("words")).collect()
-    return [(r.notice, r.label, r.words) for r in rows if r.words]
+    rows = table.select("notice", "label", words_of(F.col("text")).alias("words")).collect()
+    return [(r.notice, r.label, list(dict.fromkeys(r.words)), max(SPREAD * len(r.words), SENTENCE))
+            for r in rows if r.words]
+
+
+def overlapping_blocks(text: Column, vocabulary: list[str], step: int) -> Column:
+    """A text's words in blocks of twice ``step``, one starting every ``step`` words.
+
+    Words outside the vocabulary are null.  Any ``step`` consecutive words stand
+    together in the block in whose first half they start; line ends do not count.
+    """
+    known = F.transform(words_of(text), lambda w: F.when(w.isin(vocabulary), w))
+    # An array of one element names the words, so that they are split once.
+    return F.transform(F.array(known), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(step)),
+        lambda start: F.slice(words, start, F.lit(2 * step))))[0]
 
 
 def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINMENT,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every line that contains at least ``containment`` of a notice's words.
+    """Every place where at least ``containment`` of a notice's words stand close together.
 
-    Returns key, line (from 0), notice (its position in ``notices``), label and
-    share, the part of the notice's distinct words in the line.
+    Close means within the notice's reach, a number of consecutive words that
+    grows with the notice; line ends do not matter.  Returns key, word (where the
+    place starts, counted from 0), notice (its position in ``notices``), label and
+    share, the part of the notice's distinct words found there.  Texts are read in
+    blocks as long as the longest reach; each gives its best place for a notice.
 
-    Words are ordered by how many of the long enough lines hold them, rarest first.  A line that
+    Words are ordered by how many blocks hold them, rarest first.  A block that
     meets the threshold must hold one of a notice's first
-    ``size - needed + 1`` words, so only lines with such a word are candidates
+    ``size - needed + 1`` words, so only blocks with such a word are candidates
     (prefix filter); they need enough words (length filter) and enough words at
     or behind the first shared one (positional filter).  What is left is checked
     word by word.
     """
     spark = docs.sparkSession
     known = notice_words(spark, notices)
-    vocabulary = sorted({w for _, _, words in known for w in words})
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "text"))
-    in_notices = F.array(*[F.lit(w) for w in vocabulary])
-    fewest = min(math.ceil(containment * len(words) - 1e-9) for _, _, words in known)
-    # Saved, as it is read twice: lines too short for every notice are gone by then.
+    vocabulary = sorted({w for _, _, words, _ in known for w in words})
+    fewest = min(math.ceil(containment * len(words) - 1e-9) for _, _, words, _ in known)
+    step = max(reach for _, _, _, reach in known)
+    blocks = docs.select(F.col(key).alias("key"), F.posexplode(
+        overlapping_blocks(F.col(text), vocabulary, step)).alias("block", "words_there"))
+    # Saved, as it is read twice: blocks with too few words for every notice are gone by then.
     held = materialize(
-        lines.select("key", "line", F.array_intersect(words_of(F.col("text")), in_notices).alias("held"))
+        blocks.withColumn("held", F.array_distinct(F.array_compact("words_there")))
         .where(F.size("held") >= fewest), "notice-words")
 
     counts = held.select(F.explode("held").alias("word")).groupBy("word").count()
@@ -92,12 +116,13 @@ def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINM
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
 
     prefixes = []
-    for number, label, words in known:
+    for number, label, words, reach in known:
         needed = math.ceil(containment * len(words) - 1e-9)
         ordered = sorted(words, key=rank.get)
-        prefixes += [(w, number, label, ordered, needed, at) for at, w in enumerate(ordered[:len(words) - needed + 1])]
+        prefixes += [(w, number, label, ordered, needed, at, reach)
+                     for at, w in enumerate(ordered[:len(words) - needed + 1])]
     table = spark.createDataFrame(
-        prefixes, "word string, notice int, label string, words array<string>, needed int, at int")
+        prefixes, "word string, notice int, label string, words array<string>, needed int, at int, reach int")
 
     starts = F.array(*[F.lit(w) for w in sorted({p[0] for p in prefixes})])
     candidates = (held.where(F.arrays_overlap("held", starts))
@@ -107,11 +132,19 @@ def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINM
                   # The earliest shared word alone stands for the pair, and no
                   # more than the words from it onward can be shared.
                   .where(~F.arrays_overlap("held", F.slice("words", F.lit(1), F.col("at"))))
-                  .where(F.size("words") - F.col("at") >= F.col("needed")))
-    shared = F.size(F.array_intersect("held", "words"))
-    return (candidates.withColumn("shared", shared).where(F.col("shared") >= F.col("needed"))
-            .select(F.col("key").alias(key), "line", "notice", "label",
-                    (F.col("shared") / F.size("words")).alias("share")))
+                  .where(F.size("words") - F.col("at") >= F.col("needed"))
+                  .where(F.size(F.array_intersect("held", "words")) >= F.col("needed")))
+    # Places start at a word of the notice, in the half that no earlier block has.
+    first_words = F.filter(F.sequence(F.lit(1), F.least(F.size("words_there"), F.lit(step))),
+                           lambda i: F.array_contains("words", F.get("words_there", i - 1)))
+    places = F.transform(first_words, lambda i: F.struct(
+        F.size(F.array_intersect(F.slice("words_there", i, F.col("reach")), F.col("words"))).alias("shared"),
+        (-i).alias("before")))
+    best = F.filter(F.array(F.array_max(places)), lambda p: p["shared"] >= F.col("needed"))
+    return (candidates.select("key", "block", "notice", "label", "words", F.explode(best).alias("best"))
+            .select(F.col("key").alias(key),
+                    (F.col("block").cast("long") * step - F.col("best.before") - 1).alias("word"), "notice", "label",
+                    (F.col("best.shared") / F.size("words")).alias("share")))
 
 
 def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES, key: str = "doc_id",

@@ -126,6 +126,22 @@ def test_notices_need_the_threshold_of_their_words(spark):
     assert [(r.doc_id, r.share) for r in licenses.find_notices(lines, notice, 0.9).collect()] == [(1, 0.9)]
 
 
+def test_notices_are_found_across_line_ends_and_not_in_scattered_words(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files, to deal in the Software")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    scattered = " ".join(w + " filler" * 400 for w in "released under the mit license".split())
+    made = {1: mit, 2: bsd, 3: scattered, 4: scattered + " Released under the terms of the\nMIT License",
+            # The notice at every distance from the start, so that it crosses each kind of edge.
+            **{10 + n: "word " * n + mit for n in range(100)}}
+    table = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    labels = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert labels == {i: {2: "bsd", 3: ""}.get(i, "mit") for i in made}
+    places = {r.doc_id: r.word for r in licenses.find_notices(table).where("share = 1").collect()}
+    assert places[1] == 0 and places[4] == 5 * 401 and all(places[10 + n] == n for n in range(100))
+
+
 def test_pages_survive_the_archives(spark):
     pages = {1: "<p>ü</p>", 2: None, 3: "<p>ü</p>", 4: "", 5: "x" * 70_000}
     table = spark.createDataFrame([(i, None if i == 5 else f"http://h/{i}\n", h) for i, h in pages.items()],
