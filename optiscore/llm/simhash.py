@@ -245,6 +245,16 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
 
 def keep_one(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
              key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents of ``docs`` that have the smallest key of their component."""
-    found = near_duplicates(docs, width, max_bits, key, text)
-    return docs.join(found.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi")
+    """One row of each component of ``docs``: the one with the smallest key.
+
+    Rows without a key come after all others.  Of rows that repeat a key in one
+    component, one is kept.
+    """
+    # Saved with its numbers, which could differ if rows were numbered anew for each use.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    place = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"),
+                     F.xxhash64(text).alias("text"), F.col("_row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), F.col(text).alias("text")), width, max_bits,
+                            "place", "text")
+    first = found.where(F.col("place.row") == F.col("component_id.row")).select(F.col("place.row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

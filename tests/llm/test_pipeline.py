@@ -32,6 +32,9 @@ def test_clean_documents_stay_and_copies_and_junk_go(spark, tmp_out):
     tokens = {r.doc_id: r.doc_tokens for r in packed}
     assert set(texts) | {200, 201} <= set(tokens)
     assert not set(tokens) & (set(junk) | set(odd))
+    # The row that came twice is packed once, and the one without an id stays.
+    starts = [r.doc_id for r in packed if r.start == 0]
+    assert starts.count(7) == 1 and starts.count(None) == 1
     # Half of each of these stands in an earlier document, and is cut.
     assert max(tokens[200], tokens[201]) < 1.3 * tokens[0]
 
