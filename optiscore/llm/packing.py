@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,9 @@ class WordCache(dict):
     """Token ids, as little-endian 32-bit numbers, of words with the blank before them.
 
     A blank between two visible characters always starts a new token, so texts
-    can be encoded word by word, each distinct word once.
+    can be encoded word by word, each distinct word once.  Texts that hold one of
+    the vocabulary's added tokens, such as an end-of-text mark, are encoded whole
+    by the tokenizers library, which gives these tokens their own ids.
     """
 
     def __init__(self, vocabulary: str):
@@ -51,12 +54,19 @@ class WordCache(dict):
         with open(vocabulary, encoding="utf-8") as file:
             model = json.load(file)
         special = {t["content"] for t in model.get("added_tokens", [])}
+        self.vocabulary = vocabulary
+        self.added = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
         ranks = {bytes(map(alphabet.__getitem__, token)): i
                  for token, i in model["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.irregular = re.compile(r"\s\s|^ ")
         self.between = re.compile(r"(?<=\S) (?=\S)")
 
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self.vocabulary)
+
     def plain(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
@@ -67,6 +77,8 @@ class WordCache(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self.added.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = self.between.split(text) if self.irregular.search(text) else text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
 

@@ -156,7 +156,11 @@ def test_packing_places_every_token_once(docs, none, texts):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    rows = packing.pack_documents(docs, file).collect()
+    marked = {100: "<|endoftext|>", 101: "one <|endoftext|>two  <|endoftext|> three\n<|endoftext|> " + texts[9]}
+    assert tokenizer.encode(marked[100], add_special_tokens=False).ids == [50256]
+    texts = texts | marked
+    more = docs.sparkSession.createDataFrame(list(marked.items()), "doc_id long, text string")
+    rows = packing.pack_documents(docs.select("doc_id", "text").unionByName(more), file).collect()
     for i, text in texts.items():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
