@@ -61,20 +61,34 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def slice_by_key(docs: DataFrame, n_slices: int, key: str = "key") -> DataFrame:
+    """Add slice: ranges of keys in order, each with a similar number of rows.
+
+    Slices end at approximate quantiles, so gaps between keys do not matter.
+    """
+    parts = [i / n_slices for i in range(1, n_slices)]
+    ends = docs.agg(F.percentile_approx(key, parts, max(10_000, 10 * n_slices))).first()[0] if parts else []
+    ends = sorted(set(ends or []))
+    if not ends:
+        return docs.withColumn("slice", F.lit(0))
+    bounds = F.array(*[F.lit(x) for x in ends])
+    # Binary search for the number of ends below the key.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(ends).bit_length()))])
+    return docs.withColumn("slice", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step - 1) < F.col(key), at + step).otherwise(at)))
+
+
 def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """key, text (null: empty) and next_text, the text that follows by key.
 
     The last document is followed by the first.  Keys are cut into slices of
-    equal width, several for each shuffle partition, and the text is shuffled
+    similar row counts, several for each shuffle partition, and the text is shuffled
     once, by slice.  The first document of each slice is added to the end of the
     slice before it, so that every document meets its successor in its slice.
     """
     spark = docs.sparkSession
     base = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    low, high = (float(x or 0) for x in base.agg(F.min("key"), F.max("key")).first())
-    n_slices = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = (F.col("key").cast("double") - low) / (high - low + 1.0)
-    sliced = base.withColumn("slice", F.floor(place * n_slices).cast("int"))
+    sliced = slice_by_key(base, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     # One row per slice, here and in what is derived from it.
     first_keys = sliced.groupBy("slice").agg(F.min("key").alias("key"))

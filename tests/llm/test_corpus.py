@@ -192,6 +192,14 @@ def test_sketches_and_edits(docs, texts):
     assert rows[0].sketch == [] and rows[9].near_edited > 0.4 > rows[11].near_next
 
 
+def test_slices_hold_similar_numbers_of_rows_however_keys_are_spread(spark):
+    keys = [*range(900), *range(10**15, 10**15 + 100)]
+    rows = fingerprints.slice_by_key(spark.createDataFrame([(k,) for k in keys], "key long"), 20).collect()
+    assert [r.slice for r in sorted(rows)] == sorted(r.slice for r in rows)
+    sizes = Counter(r.slice for r in rows)
+    assert len(sizes) == 20 and max(sizes.values()) <= 60
+
+
 def test_rules_measure_and_judge(spark, none):
     clean = " ".join(f"word{i}" for i in range(60)) + "."
     menu = "Home | News | Sport | Shop | Help | More | Jobs | About"
