@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from optiscore.llm import (fingerprints, licenses, packing, quality_model, quality_rules, repeats, sharding, simhash,
-                           subword, warc)
+from optiscore.llm import (centroids, fingerprints, licenses, packing, quality_model, quality_rules, repeats, sharding,
+                           simhash, subword, toxicity, warc)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
                           F.length("text").cast("long").alias("decoded_chars"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster, after five rounds from 40 centroids."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    return toxicity.score_documents(docs, toxicity.train(docs, table(spark, folder, "labels")))
