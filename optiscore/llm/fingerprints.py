@@ -8,13 +8,20 @@ much of one text is contained in the other, however unequal the two are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 SHINGLE_WORDS = 5
-ONE_IN = 8   # a shingle hash is retained with this chance
+ONE_IN = 3   # a shingle hash is retained with this chance
+CUT = -(1 << 63) + (1 << 64) // ONE_IN
 
 
-def sketch(text: Column, one_in: int = ONE_IN, width: int = SHINGLE_WORDS) -> Column:
+def _retained(hashes: Column) -> Column:
+    """What a sketch keeps of distinct hashes: those below the cut, or else the smallest."""
+    low = F.filter(hashes, lambda x: x < F.lit(CUT))
+    return F.when((F.size(low) == 0) & (F.size(hashes) > 0), F.array(F.array_min(hashes))).otherwise(F.sort_array(low))
+
+
+def sketch(text: Column, width: int = SHINGLE_WORDS) -> Column:
     """Sorted retained hashes of a text's word shingles.
 
     Words are compared in lower case.  A text shorter than a shingle is one
@@ -22,33 +29,28 @@ def sketch(text: Column, one_in: int = ONE_IN, width: int = SHINGLE_WORDS) -> Co
     the threshold, the smallest one is retained, so that short texts can be told
     apart.
     """
-    cut = -(1 << 63) + (1 << 64) // one_in
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
     def hashes(w: Column) -> Column:
         starts = F.when(F.size(w) == 0, F.array().cast("array<int>")).otherwise(
             F.sequence(F.lit(0), F.greatest(F.size(w) - width, F.lit(0))))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]))
-
-    def retained(h: Column) -> Column:
-        low = F.filter(h, lambda x: x < F.lit(cut))
-        return F.when((F.size(low) == 0) & (F.size(h) > 0), F.array(F.array_min(h))).otherwise(
-            F.sort_array(F.array_distinct(low)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)])))
 
     # Arrays of one element name an intermediate result, so that it is computed once.
     named = F.transform(F.array(words), hashes)
-    return F.transform(named, retained)[0]
+    return F.transform(named, _retained)[0]
 
 
 def merge_sketches(one: Column, other: Column) -> Column:
-    """Sketch of two texts together: the union of their retained hashes."""
-    return F.sort_array(F.array_union(one, other))
+    """Sketch of all shingles of two texts, from their sketches."""
+    return F.transform(F.array(F.array_union(one, other)), _retained)[0]
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of the smaller document's shingles found in the larger.
 
-    Two texts without words are alike (1); one without words is unlike any
+    A text that has no hash below the threshold is only like texts with the same
+    sketch: a longer one's sketch says nothing about such a hash.  Two texts without words are alike (1); one without words is unlike any
     other text (0).
     """
     smaller = F.least(F.size(one), F.size(other))
@@ -61,69 +63,14 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def slice_by_key(docs: DataFrame, n_slices: int, key: str = "key") -> DataFrame:
-    """Add slice: ranges of keys in order, each with a similar number of rows.
+def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Sketch the texts in column ``text`` and in ``others``, and compare each of these with the first.
 
-    Slices end at approximate quantiles, so gaps between keys do not matter.
-    """
-    parts = [i / n_slices for i in range(1, n_slices)]
-    ends = docs.agg(F.percentile_approx(key, parts, max(10_000, 10 * n_slices))).first()[0] if parts else []
-    ends = sorted(set(ends or []))
-    if not ends:
-        return docs.withColumn("slice", F.lit(0))
-    bounds = F.array(*[F.lit(x) for x in ends])
-    # Binary search for the number of ends below the key.
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(ends).bit_length()))])
-    return docs.withColumn("slice", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get(bounds, at + step - 1) < F.col(key), at + step).otherwise(at)))
-
-
-def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """key, text (null: empty) and next_text, the text that follows by key.
-
-    The last document is followed by the first.  Keys are cut into slices of
-    similar row counts, several for each shuffle partition, and the text is shuffled
-    once, by slice.  The first document of each slice is added to the end of the
-    slice before it, so that every document meets its successor in its slice.
-    """
-    spark = docs.sparkSession
-    base = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sliced = slice_by_key(base, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    # One row per slice, here and in what is derived from it.
-    first_keys = sliced.groupBy("slice").agg(F.min("key").alias("key"))
-    heads = (sliced.join(F.broadcast(first_keys), ["slice", "key"])
-             .groupBy("slice", "key").agg(F.min("text").alias("text")))
-    in_order = Window.orderBy("slice")
-    last_slice = F.last("slice").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    guests = heads.select("key", "text", F.coalesce(F.lag("slice").over(in_order), last_slice).alias("slice"),
-                          F.lit(True).alias("guest"))
-    everyone = sliced.select("key", "text", "slice", F.lit(False).alias("guest")).unionByName(guests)
-    following = Window.partitionBy("slice").orderBy("guest", "key", "text")
-    return (everyone.withColumn("next_text", F.lead("text").over(following))
-            .where(~F.col("guest")).select("key", "text", "next_text"))
-
-
-def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Sketch every document and its edited text, and compare it with its successor.
-
-    The edited text has its second half replaced by as many characters from the
-    start of the next document.  Returns key, n_chars, edited_sha256, sketch,
-    edited_sketch (arrays of hashes), near_edited and near_next (0 to 1).  A null
-    text counts as empty; equal texts have equal sketches; repeated rows are all
-    returned.
+    Adds <column>_sketch for every one of them (an array of hashes) and near_<column> for
+    each of ``others`` (0 to 1); all rows and columns stay.  A null text counts as
+    empty, and equal texts have equal sketches.
     """
-    pairs = with_next_text(docs, key, text).withColumn("n_chars", F.length("text"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = pairs.select(
-        "key", "n_chars", "text", "next_text",
-        F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half),
-                 F.substring("next_text", F.lit(1), half)).alias("edited"))
-    sketched = edited.select(
-        "key", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        sketch(F.col("text")).alias("sketch"), sketch(F.col("edited")).alias("edited_sketch"),
-        sketch(F.col("next_text")).alias("_next"))
-    return sketched.select(
-        F.col("key").alias(key), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "sketch",
-        "edited_sketch", likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("_next")).alias("near_next"))
+    filled = {c: F.coalesce(c, F.lit("")) for c in [text, *others]}
+    sketched = rows.select("*", *[sketch(value).alias(f"{c}_sketch") for c, value in filled.items()])
+    return sketched.select("*", *[likeness(F.col(f"{text}_sketch"), F.col(f"{c}_sketch")).alias(f"near_{c}")
+                                  for c in others])

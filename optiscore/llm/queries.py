@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from optiscore.llm import (centroids, fingerprints, licenses, packing, quality_model, quality_rules, repeats, sharding,
+from optiscore.llm import (centroids, licenses, packing, quality_model, quality_rules, repeats, sharding,
                            simhash, subword, toxicity, warc)
 
 
@@ -26,15 +26,6 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, folder, "documents"))
 
 
-def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketches of every document and of its edited text, with their likeness."""
-    found = fingerprints.compare_with_edits(table(spark, folder, "documents"))
-    return found.select("doc_id", "n_chars", "edited_sha256",
-                        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
-                        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-                        "near_edited", "near_next")
-
-
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures and verdict of every document."""
     return quality_rules.apply_line_rules(table(spark, folder, "documents")).select(

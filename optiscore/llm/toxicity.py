@@ -129,14 +129,13 @@ def typical_words(labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([w for some in words for w in some]), pa.array(label)],
                                              ["word", "label"])
 
-    counts = labelled.select("label", "text").mapInArrow(run, "word string, label double").groupBy("word").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+    counts = materialize(labelled.select("label", "text").mapInArrow(run, "word string, label double").groupBy(
+        "word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")), "typical-words")
     # The empty word stands in every document.
-    every = counts.where("word = ''").select(F.col("toxic").alias("all_toxic"), F.col("ordinary").alias("all_ordinary"))
+    every = counts.where("word = ''").first() or {"toxic": 0.0, "ordinary": 0.0}
     a, b = F.col("toxic") + 0.5, F.col("ordinary") + 0.5
-    odds = F.log(a / (F.col("all_toxic") - F.col("toxic") + 0.5)) - F.log(
-        b / (F.col("all_ordinary") - F.col("ordinary") + 0.5))
-    return counts.where("word <> ''").crossJoin(F.broadcast(every)).select(
+    odds = F.log(a / (every["toxic"] - a + 1)) - F.log(b / (every["ordinary"] - b + 1))
+    return counts.where("word <> ''").select(
         "word", (F.col("toxic") + F.col("ordinary")).alias("n"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
 
 
@@ -147,7 +146,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
               .where(F.col("label").isNotNull() & ~held_out("key")).orderBy(F.xxhash64("key"), "key").limit(max_rows))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     labelled = materialize(texts.join(F.broadcast(chosen), "key").select("key", "label", "text"), "labelled")
-    words = materialize(typical_words(labelled), "typical-words")
+    words = typical_words(labelled)
 
     def content(some: DataFrame, order, most: int) -> bytes:
         return b"".join(r["word"].encode() + b" " for r in reversed(some.orderBy(order, "word").limit(most).collect()))

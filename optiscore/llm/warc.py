@@ -22,14 +22,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from optiscore.session import materialize, new_work_dir
 
-ARCHIVE_BYTES = 32 << 20    # of records before a new archive is begun
+ARCHIVE_BYTES = 1 << 30     # of records before a new archive is begun
 READ_BYTES = 1 << 20
 
 
+def storage_uri(path: str) -> str:
+    """A path that Spark reads, as Arrow's file systems name it."""
+    scheme, colon, rest = path.partition("://")
+    return f"s3{colon}{rest}" if scheme in ("s3a", "s3n") else path
+
+
 def _storage(path: str):
     """File system and path within it, for any folder that executors share."""
     from pyarrow import fs
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(storage_uri(path))
 
 
 def digest(payload: bytes) -> str:
@@ -232,7 +238,8 @@ def archive_pages(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
                .where("page_id is null and refers_to is not null or page_id > refers_to")
                .groupBy("archive").agg(F.collect_list(F.struct("position", "refers_to")).alias("revisits")))
     names = written.select("archive").distinct()
-    n_tasks = max(1, names.count())
+    # Few archives have a task each; many are shared out among as many tasks as a shuffle has.
+    n_tasks = max(1, min(names.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     jobs = names.join(repeats, "archive", "left").repartition(n_tasks)
     done = materialize(normalise_archives(jobs, raw, final), "normalised")
     return read_archives(done.repartition(n_tasks), final)

@@ -9,6 +9,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from optiscore.llm import (fingerprints, licenses, packing, quality_model, quality_rules, repeats, sharding, simhash,
                            subword, warc)
@@ -57,6 +59,19 @@ def test_shards_are_even_gapless_and_reproducible(docs, none, texts):
     assert sharding.assign_shards(none, 4).count() == 0
 
 
+def test_cut_texts_keep_whole_characters_and_other_columns(spark):
+    # Made-up passages; some characters stand across the ends of the repeat.
+    rng = random.Random(9)
+    passage = "".join(rng.choices("abc é日", k=150))
+    rows = [(1, "\ufffd" + passage + "日 end", "p", 1), (2, "x日" + passage[1:] + "é\ufffd", "q", 2), (3, passage, None, 3),
+            (4, None, "r", 4), (None, passage, "s", 5), (5, "", "t", 6)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, key string, row long")
+    kept = repeats.drop_repeats(docs)
+    assert kept.columns == docs.columns and kept.dtypes == docs.dtypes
+    got = {r.row: tuple(r)[:3] for r in kept.collect()}
+    assert got == {1: rows[0][:3], 2: (2, "x日é\ufffd", "q"), 4: (4, None, "r"), 5: (None, passage, "s"), 6: (5, "", "t")}
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 1000])
 def test_permutation_reaches_every_place_once(spark, n):
     rows = spark.range(n).select(sharding.permuted("id", n, 3).alias("p")).collect()
@@ -142,6 +157,18 @@ def test_notices_are_found_across_line_ends_and_not_in_scattered_words(spark):
     assert places[1] == 0 and places[4] == 5 * 401 and all(places[10 + n] == n for n in range(100))
 
 
+def test_archives_go_where_spark_writes():
+    assert warc.storage_uri("s3a://bucket/a/b") == "s3://bucket/a/b"
+    assert {warc.storage_uri(x) for x in ("file:/tmp/x", "/tmp/x", "hdfs://n/x")} == {"file:/tmp/x", "/tmp/x", "hdfs://n/x"}
+
+
+def test_more_archives_than_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 2000)
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(CAST(id % 50 AS STRING), 40) AS html")
+    rows = warc.archive_pages(pages.repartition(2)).collect()
+    assert {(r.page_id, r.refers_to) for r in rows} == {(i, i % 50 if i >= 50 else None) for i in range(200)}
+
+
 def test_pages_survive_the_archives(spark):
     pages = {1: "<p>ü</p>", 2: None, 3: "<p>ü</p>", 4: "", 5: "x" * 70_000}
     table = spark.createDataFrame([(i, None if i == 5 else f"http://h/{i}\n", h) for i, h in pages.items()],
@@ -182,22 +209,40 @@ def test_plan_places_each_length_as_often_as_it_occurs():
     assert all(sum(lengths) <= 2048 for _, lengths in plan)
 
 
-def test_sketches_and_edits(docs, texts):
-    rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
-    for i, text in texts.items():
-        text, after = text or "", texts[(i + 1) % len(texts)] or ""
-        half = len(text) // 2
-        assert rows[i].edited_sha256 == hashlib.sha256((text[:len(text) - half] + after[:half]).encode()).hexdigest()
-    assert rows[4].sketch == rows[5].sketch and rows[4].near_next == 1 and rows[5].near_next > 0.8
-    assert rows[0].sketch == [] and rows[9].near_edited > 0.4 > rows[11].near_next
-
-
-def test_slices_hold_similar_numbers_of_rows_however_keys_are_spread(spark):
-    keys = [*range(900), *range(10**15, 10**15 + 100)]
-    rows = fingerprints.slice_by_key(spark.createDataFrame([(k,) for k in keys], "key long"), 20).collect()
-    assert [r.slice for r in sorted(rows)] == sorted(r.slice for r in rows)
-    sizes = Counter(r.slice for r in rows)
-    assert len(sizes) == 20 and max(sizes.values()) <= 60
+def plain_sketch(text):
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if w]
+    hashes = set()
+    for i in range(max(len(words) - 4, 1) if words else 0):
+        value = 42
+        for word in words[i:i + 5]:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        hashes.add(value - (value >> 63 << 64))
+    low = {h for h in hashes if h < fingerprints.CUT}
+    return sorted(low or [min(hashes)] if hashes else [])
+
+
+def test_sketches_match_plain_ones(spark, texts):
+    rows = spark.createDataFrame([(i, t, texts.get(i + 1), "x") for i, t in texts.items()],
+                                 "doc_id long, text string, other string, sketch string")
+    for r in fingerprints.compare_texts(rows, "text", ["other"]).collect():
+        one, other = plain_sketch(r.text), plain_sketch(r.other)
+        assert (r.text_sketch, r.other_sketch) == (one, other)
+        smaller = min(len(one), len(other))
+        want = len({*one} & {*other}) / smaller if smaller else float(not one and not other)
+        assert abs(r.near_other - want) < 1e-12
+
+
+def test_short_texts_are_found_in_long_ones_and_sketches_merge(spark):
+    rng = random.Random(6)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(3000)]
+    rows = [(" ".join(words), " ".join(words[i:i + 12]), " ".join(words[i + 8:i + 20]), " ".join(words[i:i + 20]))
+            for i in rng.sample(range(2900), 200)]
+    table = fingerprints.compare_texts(spark.createDataFrame(rows, "long string, part string, next string, whole string"),
+                                       "long", ["part", "next", "whole"])
+    found = table.withColumn("merged", fingerprints.merge_sketches(F.col("part_sketch"), F.col("next_sketch"))).collect()
+    assert sum(r.near_part for r in found) / len(found) > 0.9
+    # Both parts together have all shingles of the whole passage.
+    assert all(r.merged == r.whole_sketch for r in found)
 
 
 def test_rules_measure_and_judge(spark, none):
@@ -249,7 +294,7 @@ def test_empty_tables_and_repeated_rows(spark, docs, none):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     model = quality_model.train(none, none.withColumn("quality", none.bucket))
     assert warc.archive_pages(pages).count() == 0
-    assert fingerprints.compare_with_edits(none).count() == 0
+    assert fingerprints.compare_texts(none, "text", ["key"]).count() == 0
     assert subword.decode_documents(subword.encode_documents(none, file), file).count() == 0
     assert quality_model.score_documents(none, model).count() == 0
     # A model that saw no label calls every text as likely good as bad.
@@ -257,6 +302,6 @@ def test_empty_tables_and_repeated_rows(spark, docs, none):
 
     twice = docs.unionByName(docs)
     for result in (sharding.assign_shards(twice, 3), simhash.near_duplicates(twice),
-                   fingerprints.compare_with_edits(twice), quality_rules.apply_line_rules(twice),
+                   fingerprints.compare_texts(twice, "text", ["key"]), quality_rules.apply_line_rules(twice),
                    licenses.scan_licenses(twice), repeats.remove_repeats(twice)):
         assert result.count() == 2 * docs.count()
