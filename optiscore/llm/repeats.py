@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from optiscore.session import materialize
 
@@ -285,48 +286,59 @@ def _match_strings(length: int):
     return run
 
 
-def _cut_repeats(batches):
-    """Remaining bytes of each text once its spans are removed."""
-    for batch in batches:
-        sizes, removed, spans, kept = [], [], [], []
-        for text, found in zip(batch.column(1), batch.column(2)):
-            data = text.as_buffer()
-            data = b"" if data is None else data.to_pybytes()
-            gone = runs = 0
-            if found.values is not None:
-                span = np.sort(found.values.to_numpy())
-                start, stop = span >> 32, np.maximum.accumulate(span & 0xFFFFFFFF)
-                new = np.ones(len(span), bool)
-                new[1:] = start[1:] > stop[:-1]
-                start, stop = start[new], stop[np.append(np.flatnonzero(new)[1:], len(span)) - 1]
-                parts = zip([0, *stop.tolist()], [*start.tolist(), len(data)])
-                gone, runs = int((stop - start).sum()), len(start)
-                data = b"".join([data[a:b] for a, b in parts])
-            sizes.append(len(data) + gone)
-            removed.append(gone)
-            spans.append(runs)
-            kept.append(data)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            ["key", "n_bytes", "n_removed", "n_spans", "kept"])
+def _whole_characters(data: bytes, start: int, stop: int) -> bytes:
+    """A part of a UTF-8 text without the characters that its ends cut in two."""
+    while start < stop and data[start] & 0xC0 == 0x80:
+        start += 1
+    if stop < len(data) and data[stop] & 0xC0 == 0x80:
+        stop -= 1
+        while stop > start and data[stop] & 0xC0 == 0x80:
+            stop -= 1
+    return data[start:max(start, stop)]
+
+
+def _cut_repeats(characters: bool):
+    """What remains of each text once its spans are removed, in bytes or whole characters."""
+    def run(batches):
+        for batch in batches:
+            sizes, removed, spans, kept = [], [], [], []
+            for text, found in zip(batch.column(1), batch.column(3)):
+                data = text.as_buffer()
+                data = b"" if data is None else data.to_pybytes()
+                gone = runs = 0
+                sizes.append(len(data))
+                if found.values is not None:
+                    span = np.sort(found.values.to_numpy())
+                    start, stop = span >> 32, np.maximum.accumulate(span & 0xFFFFFFFF)
+                    new = np.ones(len(span), bool)
+                    new[1:] = start[1:] > stop[:-1]
+                    start, stop = start[new], stop[np.append(np.flatnonzero(new)[1:], len(span)) - 1]
+                    parts = zip([0, *stop.tolist()], [*start.tolist(), len(data)])
+                    gone, runs = int((stop - start).sum()), len(start)
+                    data = b"".join([_whole_characters(data, a, b) if characters else data[a:b] for a, b in parts])
+                removed.append(gone)
+                spans.append(runs)
+                kept.append(data)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(2), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+    return run
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with earlier strings cut out of their text.
 
     Documents of which nothing is left are dropped; of characters that a cut
-    parts, no half remains.  Other columns keep their values.
+    parts, no half remains.  Other columns keep their values, and so do texts
+    without repeats, null ones included.
     """
-    cut = remove_repeats(docs, length, key, text)
-    whole = F.col("kept").cast("string")
-    mended = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
-    changed = (cut.where("n_removed > 0").dropDuplicates([key])
-               .select(F.col(key).alias("_key"), mended.alias("_rest")))
-    others = [F.col(c) for c in docs.columns if c != text]
-    now = F.when(F.col("_key").isNotNull(), F.col("_rest")).otherwise(F.col(text)).alias(text)
-    joined = docs.join(changed, docs[key].cast("long") == F.col("_key"), "left")
-    return (joined.where("_key is null or _rest <> ''").select(*others, now).select(*docs.columns))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text])
+    row = F.struct(others.alias("others"), F.col(text).isNotNull().alias("has_text"))
+    cut = _remove(docs, length, key, text, row, characters=True)
+    rest = F.when(F.col("row.has_text"), F.col("kept").cast("string"))
+    return (cut.where((F.col("n_removed") == 0) | (F.length("kept") > 0))
+            .select(*[(rest if c == text else F.col("row.others").getField(c)).alias(c) for c in docs.columns]))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -339,10 +351,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     are copies of one document and do not repeat each other; rows without a key
     are returned whole.
     """
+    cut = _remove(docs, length, key, text, F.struct(F.col(key).cast("long").alias("key")), characters=False)
+    return cut.select(F.col("row.key").alias(key), "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def _remove(docs: DataFrame, length: int, key: str, text: str, row: Column, characters: bool) -> DataFrame:
+    """``row`` of every document, with n_bytes, n_removed, n_spans and kept."""
     if not GRAM < length <= MAX_LENGTH:
         raise ValueError(f"length must be {GRAM + 1} to {MAX_LENGTH}")
     spark = docs.sparkSession
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), row.alias("row"))
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, SAMPLED_DOCUMENTS / max(texts.count(), 1))
     leads = texts.sample(share, seed=1).mapInArrow(_find_anchors(length, None), "lead long")
@@ -354,10 +372,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     matched = materialize(placed.repartition("bucket").sortWithinPartitions("bucket")
                           .mapInArrow(_match_anchors, "bucket int, key long, at long"), "anchors")
 
-    # Both joins below shuffle the texts alike, so Spark shuffles them once.
+    # Both joins below shuffle the same columns alike, so Spark shuffles them once.
     still_open = matched.where("bucket >= 0").groupBy("key").agg(F.collect_list("at").alias("places"))
     around = (texts.join(still_open, "key", "left")
-              .select("key", F.when(F.col("places").isNotNull(), F.col("text")).alias("text"), "places")
+              .select("key", F.when(F.col("places").isNotNull(), F.col("text")).alias("text"), "places", "row")
               .mapInArrow(_cut_surroundings(length, splitters), "bucket int, key long, at long, surroundings binary"))
     partial = (around.repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(_match_strings(length), "key long, start long, stop long"))
@@ -366,6 +384,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
         (F.shiftright("at", 16) + F.col("at").bitwiseAND(F.lit(255)) + length).alias("stop"))
     spans = (whole.unionByName(partial).groupBy("key")
              .agg(F.collect_list(F.shiftleft("start", 32) + F.col("stop")).alias("spans")))
-    return (texts.join(spans, "key", "left").select("key", "text", "spans")
-            .mapInArrow(_cut_repeats, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("key", key))
+    schema = StructType([texts.schema["row"], *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
+                         StructField("kept", BinaryType())])
+    return (texts.join(spans, "key", "left").select("key", "text", "row", "spans")
+            .mapInArrow(_cut_repeats(characters), schema))
