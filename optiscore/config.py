@@ -47,6 +47,15 @@ class ScoringParams:
     # left out of setting cut-offs.
     effective_share: float = 0.4
 
+    # Choices that planners dispute; ``plans/scenarios.py`` shows what each one moves.
+    # Whether options that are left out of setting cut-offs still set promo factors
+    # and grade ratios.
+    excluded_set_factors: bool = True
+    # Whether planned markdown is the plan's own figure instead of actual markdown.
+    planned_markdown: bool = False
+    # Whether hardline departments are compared with plan as their classes are.
+    hardline_plan: bool = False
+
     def with_(self, **changes) -> "ScoringParams":
         return replace(self, **changes)
 

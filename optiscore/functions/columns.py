@@ -43,6 +43,15 @@ def option_key(plu="plu", colour="colour") -> Column:
     return F.concat_ws(" ", col(plu).cast("string"), col(colour))
 
 
+def option_id() -> Column:
+    """One text that names an option within all departments and is never null.
+
+    Tables that share it are joined on it alone, whatever else they hold, so that the
+    weekly fact is laid out by it once.
+    """
+    return F.concat_ws(" ", "dept_code", option_key())
+
+
 def multi_flag(colour="colour") -> Column:
     """1 for colours starting with the five characters 'Multi' (case-sensitive)."""
     return F.when(col(colour).startswith("Multi"), F.lit(1)).otherwise(F.lit(0))
@@ -59,22 +68,6 @@ def is_hardline(dept_code="dept_code") -> Column:
     return F.substring(col(dept_code), 3, 1) == F.lit("2")
 
 
-def round_half_even(c, places: int = 2) -> Column:
-    return F.bround(col(c).cast("double"), places)
-
-
-def band(perf, top_test: Column, mid_test: Column, top, mid, low) -> list[Column]:
-    """Pick one of three tuples of values by performance band.
-
-    An undefined perf (null) falls into the last band.
-    """
-    out = []
-    for t, m, lo in zip(top, mid, low):
-        out.append(F.when(top_test, F.lit(t)).when(mid_test, F.lit(m))
-                   .otherwise(F.lit(lo)).cast("double"))
-    return out
-
-
 def score_against(value, cuts: list[Column], points: list[float]) -> Column:
     """First cut-off reached (value >= cut) gives its points, otherwise 0.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import OPTION_KEYS, clean_grade, multi_flag, option_key
-from ..sources.exports import normalize_column_names
 from ..sources.tables import availability_columns
 from .extracts import MASTER_ATTRIBUTES
 
@@ -19,11 +18,6 @@ DEDUP_TIE_BREAK = [
     "merch_to_season"]
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename exported ``Table[Column]`` headers to ``Column``."""
-    return normalize_column_names(df)
-
-
 def option_keys(skus: DataFrame) -> DataFrame:
     return (skus.select("plu", "colour").distinct()
             .withColumn("option", option_key()))
@@ -65,7 +59,7 @@ def availability_long(wide: DataFrame) -> DataFrame:
 
 
 __all__ = ["option_keys", "multi_flags", "option_dedup", "option_grades",
-           "availability_long", "normalize_columns", "MASTER_ATTRIBUTES"]
+           "availability_long", "MASTER_ATTRIBUTES"]
 
 
 def option_sku_conflicts(skus: DataFrame) -> DataFrame:

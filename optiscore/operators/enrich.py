@@ -1,8 +1,7 @@
 """Store grading and enrichment of the weekly fact.
 
-Grading windows are partitioned by department and run over store rows only
-(one row per department and store), never over the fact.  The fact is
-enriched with left joins that never add or drop rows, except the join to the
+Stores are ranked within their department across tasks (``ranking.py``), over one
+row per department and store, never over the fact.  The fact is enriched with left joins that never add or drop rows, except the join to the
 period's weeks, which drops weeks outside the period by design.
 """
 
@@ -10,12 +9,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ScoringParams
-from ..functions.columns import OPTION_KEYS, ratio, zero_if_null
+from ..functions.columns import OPTION_KEYS, option_id, ratio, zero_if_null
 from .joins import key_join
+from .ranking import rank_in_groups
 
 FACT_KEYS = OPTION_KEYS + ["store_number", "pcal_week_key"]
 
@@ -27,12 +27,9 @@ def _grade_from_position(p_col, p: ScoringParams):
 
 def store_grade_by_count(sales: DataFrame, p: ScoringParams) -> DataFrame:
     """Grade 3/2/1 from rank position / number of stores in the department."""
-    order = Window.partitionBy("dept_code").orderBy(
-        F.col("dept_sales_value").desc(), F.col("store_number").asc())
-    whole = Window.partitionBy("dept_code")
-    pos = F.row_number().over(order) / F.count(F.lit(1)).over(whole)
-    return sales.select("dept_code", "store_number", "store_company",
-                        _grade_from_position(pos, p).alias("store_grade"))
+    ranked = rank_in_groups(sales, ["dept_code"], "dept_sales_value", ["store_number"])
+    return ranked.select("dept_code", "store_number", "store_company",
+                         _grade_from_position(F.col("_rank") / F.col("_n"), p).alias("store_grade"))
 
 
 def store_grade_by_value(sales: DataFrame, p: ScoringParams) -> DataFrame:
@@ -41,16 +38,10 @@ def store_grade_by_value(sales: DataFrame, p: ScoringParams) -> DataFrame:
     The running sum includes the store itself; ties are ordered by store
     number.  A department whose total is 0 grades every store 1.
     """
-    order = (Window.partitionBy("dept_code")
-             .orderBy(F.col("dept_sales_value").desc(), F.col("store_number").asc())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy("dept_code")
-    running = F.sum("dept_sales_value").over(order)
-    total = F.sum("dept_sales_value").over(whole)
-    share = ratio(running, total)
-    grade = F.when(total == 0, F.lit(1)).otherwise(_grade_from_position(share, p))
-    return sales.select("dept_code", "store_number", "store_company",
-                        grade.alias("store_grade"))
+    ranked = rank_in_groups(sales, ["dept_code"], "dept_sales_value", ["store_number"], running="dept_sales_value")
+    share = ratio("_running", "_total")
+    grade = F.when(F.col("_total") == 0, F.lit(1)).otherwise(_grade_from_position(share, p))
+    return ranked.select("dept_code", "store_number", "store_company", grade.alias("store_grade"))
 
 
 def store_grades(sales: DataFrame, p: ScoringParams) -> DataFrame:
@@ -70,7 +61,7 @@ def attach_week_key(graded: DataFrame, week_labels: DataFrame) -> DataFrame:
     """Swap (pl_year, pl_week) for the week key; rows outside the period drop out."""
     labels = F.broadcast(week_labels)
     return (graded.join(labels, ["pl_year", "pl_week"])
-            .select(*OPTION_KEYS, "store_number", "pcal_week_key", "store_grade",
+            .select("option_id", *OPTION_KEYS, "store_number", "pcal_week_key", "store_grade",
                     "store_company", "sales_units", "sales_value", "stock_units",
                     "stock_value"))
 
@@ -96,27 +87,32 @@ def unit_price_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumn("unit_price", price).withColumn("price_sign", sign)
 
 
-def promo_keys(promo_weeks: DataFrame) -> DataFrame:
-    return (promo_weeks.where(F.col("store_company").isNotNull())
-            .select(*OPTION_KEYS, "store_company", "pcal_week_key").distinct()
-            .withColumn("_promo", F.lit(1)))
+def option_facts(prices: DataFrame, promo_weeks: DataFrame) -> DataFrame:
+    """What the weekly fact needs to know of each option, in one row for one join.
 
+    initial_price, and promos: the weeks with a promotion in each company, at most
+    a few dozen for each of a dozen companies.
+    """
+    weeks = (promo_weeks.where(F.col("store_company").isNotNull())
+             .groupBy(option_id().alias("option_id"), "store_company").agg(F.collect_set("pcal_week_key").alias("weeks")))
+    priced = prices.select(option_id().alias("option_id"), F.col("initial_retail_price").cast("double").alias("initial_price"))
+    return (priced.unionByName(weeks.select("option_id", F.struct("store_company", "weeks").alias("promo")),
+                               allowMissingColumns=True)
+            .groupBy("option_id").agg(F.max("initial_price").alias("initial_price"),
+                                      F.map_from_entries(F.collect_list("promo")).alias("promos")))
 
-def period_type_columns(fact: DataFrame, promos: DataFrame, prices: DataFrame,
-                        p: ScoringParams) -> DataFrame:
+
+def period_type_columns(fact: DataFrame, options: DataFrame, p: ScoringParams) -> DataFrame:
     """Promo if a promotion ran for the option in the store's company that week;
     else Regular at >= 85% of the initial price; else Markdown."""
-    keys = OPTION_KEYS + ["store_company", "pcal_week_key"]
-    f = key_join(fact, promos, keys)
-    pr = prices.select(*OPTION_KEYS, F.col("initial_retail_price").alias("_init"))
-    f2 = key_join(f, pr, OPTION_KEYS)
-    init = F.col("_init").cast("double")
+    f = fact.join(options, "option_id", "left")
+    promo = F.array_contains(F.element_at("promos", F.col("store_company")), F.col("pcal_week_key"))
+    init = F.col("initial_price")
     regular = init.isNotNull() & (
         (F.col("unit_price") >= F.lit(p.regular_price_share) * init)
         | (F.col("unit_price").isNull() & (F.col("price_sign") == 1)))
-    ptype = (F.when(F.col("_promo") == 1, F.lit("Promo"))
-             .when(regular, F.lit("Regular")).otherwise(F.lit("Markdown")))
-    return f2.withColumn("period_type", ptype).drop("_promo", "_init")
+    ptype = F.when(promo, F.lit("Promo")).when(regular, F.lit("Regular")).otherwise(F.lit("Markdown"))
+    return f.withColumn("period_type", ptype).drop("initial_price", "promos")
 
 
 def stock_flag_columns(fact: DataFrame, p: ScoringParams) -> DataFrame:

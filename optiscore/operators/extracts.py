@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import PROMO_TYPES, TV_PROMO_TYPE, ScoringParams
-from ..functions.columns import OPTION_KEYS, ratio, zero_if_null
+from ..functions.columns import OPTION_KEYS, option_id, ratio, zero_if_null
 from ..sources.tables import Warehouse, availability_columns
 from .joins import key_join
 
@@ -126,6 +126,18 @@ def till_weekly(wh: Warehouse, p: ScoringParams) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+def sku_store_totals(tw: DataFrame) -> DataFrame:
+    """Period totals per SKU and store: all that figures without weeks need of the feed."""
+    return (tw.groupBy("sku", "store_number")
+            .agg(F.sum("units").cast("bigint").alias("units"),
+                 *[F.sum(v).cast("decimal(28,2)").alias(v) for v in ("retail_value", "net_value", "margin_value")]))
+
+
+def promoted_sales(tw: DataFrame, wh: Warehouse) -> DataFrame:
+    """Weekly sales under the promotions that scoring looks at."""
+    return _promo_lines(tw, wh, (*PROMO_TYPES, TV_PROMO_TYPE))
+
+
 def sku_totals(tw: DataFrame) -> DataFrame:
     """Period totals per SKU over all stores (pre-aggregated before any product join)."""
     return (tw.groupBy("sku")
@@ -201,39 +213,51 @@ WEEKLY_INVENTORY_COLUMNS = [
     "sales_units", "sales_value", "sales_margin", "stock_units", "stock_value"]
 
 
-def weekly_inventory(wh: Warehouse, tw: DataFrame, skus: DataFrame,
-                     comparable: DataFrame, qualifying: DataFrame,
-                     p: ScoringParams) -> DataFrame:
-    """Weekly sales, margin and closing stock per option, comparable store and week.
+def weekly_facts(wh: Warehouse, tw: DataFrame, skus: DataFrame, comparable: DataFrame,
+                 options: DataFrame, p: ScoringParams) -> DataFrame:
+    """Weekly sales, margin and closing stock of ``options`` per comparable store and week key.
 
     A measure side without rows is null (a stock-only week has null sales);
-    a row is kept when its five measures, null as 0, add up to more than 0.
+    ``stock_rows`` counts the option's SKUs that were counted in the week.  Rows are laid
+    out by ``option_id``, and joins and groupings on it need no further shuffle.  An
+    option has at most one row per SKU, store and week here, so none is too large.
     """
     sales = tw.select(
         *WEEK_KEYS, F.col("units").alias("s_units"),
         F.col("retail_value").alias("s_value"), F.col("margin_value").alias("s_margin"))
     # Sales and stock are stacked, not joined: the one grouping below brings them
-    # together.  Only SKUs of qualifying options are looked up.
-    scope = semi_join(sku_options(skus, p), qualifying, OPTION_KEYS)
+    # together.  Only SKUs of these options are looked up.
+    scope = semi_join(sku_options(skus, p), options, OPTION_KEYS).withColumn("option_id", option_id())
     facts = (sales.unionByName(stock_weekly(wh, p), allowMissingColumns=True)
-             .join(scope, "sku").join(comparable, "store_number"))
-    weekly = (facts.groupBy(*OPTION_KEYS, "store_number", "pcal_week_key")
+             .join(scope, "sku").join(comparable, "store_number").repartition("option_id"))
+    weekly = (facts.groupBy("option_id", *OPTION_KEYS, "store_number", "pcal_week_key")
               .agg(F.sum("s_units").cast("bigint").alias("sales_units"),
                    F.sum("s_value").alias("sales_value"),
                    F.sum("s_margin").alias("sales_margin"),
                    F.sum("stock_units").cast("bigint").alias("stock_units"),
                    F.sum(zero_if_null("stock_value", "decimal(18,2)")).alias("stock_value_raw"),
                    F.count("stock_units").alias("stock_rows")))
-    weekly = weekly.withColumn(
+    return weekly.withColumn(
         "stock_value",
-        F.when(F.col("stock_rows") > 0, F.col("stock_value_raw")).cast("decimal(28,2)"))
+        F.when(F.col("stock_rows") > 0, F.col("stock_value_raw")).cast("decimal(28,2)")).drop("stock_value_raw")
+
+
+def weekly_inventory(wh: Warehouse, tw: DataFrame, skus: DataFrame,
+                     comparable: DataFrame, qualifying: DataFrame,
+                     p: ScoringParams) -> DataFrame:
+    """Weekly sales, margin and closing stock per option, comparable store and week.
+
+    A row is kept when its five measures, null as 0, add up to more than 0.  Besides
+    WEEKLY_INVENTORY_COLUMNS the rows have the ``option_id`` that they are laid out by.
+    """
+    weekly = weekly_facts(wh, tw, skus, comparable, qualifying, p)
     total = (zero_if_null("sales_units").cast("decimal(38,2)")
              + zero_if_null("sales_value") + zero_if_null("sales_margin")
              + zero_if_null("stock_units").cast("decimal(38,2)") + zero_if_null("stock_value"))
     weekly = weekly.where(total > 0)
     labels = F.broadcast(week_labels(wh.calendar, p))
     return (weekly.join(labels, "pcal_week_key")
-            .select(*WEEKLY_INVENTORY_COLUMNS))
+            .select(*WEEKLY_INVENTORY_COLUMNS, "option_id"))
 
 
 # ----------------------------------------------------------- option master
@@ -341,14 +365,15 @@ def class_plan_actual(wh: Warehouse, tw: DataFrame, skus: DataFrame,
                       p: ScoringParams) -> DataFrame:
     """Actual and planned sales, markdown, inflows and intake per class.
 
-    Planned markdown repeats actual markdown, as the planning model does.
+    Planned markdown repeats actual markdown, as the planning model does, unless the
+    run asks for the plan's own figure.
     """
     first, last, _, _ = wh_dates(wh, p)
     cls = in_departments(skus, p).select("sku", "dept_code", "class_name")
     null_dec = F.lit(None).cast("decimal(28,2)")
 
     def shaped(df, **cols):
-        names = ["sales_retail_act", "markdown_act", "sales_retail_ap", "inflows_act", "intake_ap"]
+        names = ["sales_retail_act", "markdown_act", "sales_retail_ap", "inflows_act", "intake_ap", "markdown_plan"]
         return df.select("dept_code", "class_name",
                          *[cols.get(n, null_dec).cast("decimal(28,2)").alias(n) for n in names])
 
@@ -362,13 +387,14 @@ def class_plan_actual(wh: Warehouse, tw: DataFrame, skus: DataFrame,
                   .where(F.col("pcal_week_key").between(p.start_week, p.end_week)),
                   sales_retail_ap=zero_if_null("plan_sales_value", "decimal(18,2)"),
                   inflows_act=zero_if_null("act_inflows_value", "decimal(18,2)"),
-                  intake_ap=zero_if_null("plan_intake_value", "decimal(18,2)"))
+                  intake_ap=zero_if_null("plan_intake_value", "decimal(18,2)"),
+                  markdown_plan=-zero_if_null("plan_markdown_value", "decimal(18,2)"))
     out = (sales.unionByName(md).unionByName(plan)
            .groupBy("dept_code", "class_name")
            .agg(*[F.sum(c).alias(c) for c in
-                  ["sales_retail_act", "markdown_act", "sales_retail_ap", "inflows_act", "intake_ap"]]))
-    return out.select("dept_code", "class_name", "sales_retail_act", "markdown_act",
-                      "sales_retail_ap", F.col("markdown_act").alias("markdown_ap"),
+                  ["sales_retail_act", "markdown_act", "sales_retail_ap", "inflows_act", "intake_ap", "markdown_plan"]]))
+    return out.select("dept_code", "class_name", "sales_retail_act", "markdown_act", "sales_retail_ap",
+                      F.col("markdown_plan" if p.planned_markdown else "markdown_act").alias("markdown_ap"),
                       "inflows_act", "intake_ap")
 
 

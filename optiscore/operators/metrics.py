@@ -132,6 +132,24 @@ def promo_factor(measures: DataFrame, grades: DataFrame) -> DataFrame:
     return sums.select("dept_code", ratio(promo_ros, regular_ros).alias("promo_factor"))
 
 
+def exclusion_code(p: ScoringParams):
+    """Why an option does not set cut-offs: no window (2), TV promotion (3), too few effective weeks (4); else 0."""
+    length = F.col("week_end") - F.col("week_start") + 1
+    return (F.when((F.col("week_start") == 0) & (F.col("week_end") == 0), F.lit(2))
+            .when(F.col("tv_promo") == 1, F.lit(3))
+            .when(F.coalesce(F.col("effective_weeks"), F.lit(0)) <= p.effective_share * length, F.lit(4))
+            .otherwise(F.lit(0)))
+
+
+def included_options(totals: DataFrame, windows: DataFrame, week_stats: DataFrame, tv: DataFrame,
+                     p: ScoringParams) -> DataFrame:
+    """Keys of the options that set cut-offs."""
+    m = left_join(totals.select(*OPTION_KEYS), windows.select(*OPTION_KEYS, "week_start", "week_end"))
+    m = left_join(m, week_stats.select(*OPTION_KEYS, "effective_weeks"))
+    m = left_join(m, tv.select(*OPTION_KEYS).distinct().withColumn("tv_promo", F.lit(1)))
+    return m.where(exclusion_code(p) == 0).select(*OPTION_KEYS)
+
+
 def option_metrics(totals: DataFrame, measures: DataFrame, windows: DataFrame,
                    week_stats: DataFrame, master: DataFrame, grades: DataFrame,
                    ratios: DataFrame, factor: DataFrame, markdown: DataFrame,
@@ -187,12 +205,6 @@ def option_metrics(totals: DataFrame, measures: DataFrame, windows: DataFrame,
     md_ratio = (F.when(F.col("md") <= 0, F.lit(0.0))
                 .when(F.col("sales_value") <= 0, F.lit(1.0))
                 .otherwise(ratio("md", "sales_value")))
-    length = F.col("week_end") - F.col("week_start") + 1
-    code = (F.when((F.col("week_start") == 0) & (F.col("week_end") == 0), F.lit(2))
-            .when(F.col("tv_promo") == 1, F.lit(3))
-            .when(F.coalesce(F.col("effective_weeks"), F.lit(0)) <= p.effective_share * length,
-                  F.lit(4))
-            .otherwise(F.lit(0)))
 
     m = (m.withColumn("option", option_key())
          .withColumn("multi", multi_flag())
@@ -217,7 +229,7 @@ def option_metrics(totals: DataFrame, measures: DataFrame, windows: DataFrame,
          .withColumn("md", md)
          .withColumn("md_ratio", md_ratio)
          .withColumn("tv_promo", F.coalesce(F.col("_tv"), F.lit(0)))
-         .withColumn("exclusion_code", code)
+         .withColumn("exclusion_code", exclusion_code(p))
          .withColumn("ros_margin_value",
                      ratio("ros_value_final", "vat") * F.col("sales_margin"))
          .drop("_md_value", "_tv"))

@@ -39,22 +39,18 @@ def item_overrides_apply(metrics: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def _cells(table: DataFrame, group_col: str, specs) -> DataFrame:
-    parts = []
-    for level, metric, prefix, tiers, division in specs:
-        for t in tiers:
-            part = table
-            if division is True:
-                part = part.where(is_hardline())
-            elif division is False:
-                part = part.where(~is_hardline())
-            parts.append(part.select(
-                "dept_code", F.lit(level).alias("edit_level"),
-                F.col(group_col).alias("group_key"), F.lit(metric).alias("metric"),
-                F.lit(t).alias("tier"), F.col(f"{prefix}{t}").cast("double").alias("computed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per cut-off cell of a published table, for cells its division has."""
+    facts = {f"{prefix}{tier}": (level, metric, tier, division)
+             for level, metric, prefix, tiers, division in specs for tier in tiers}
+    cell = F.create_map(*[x for name, (level, metric, tier, division) in facts.items() for x in (F.lit(name), F.struct(
+        F.lit(level).alias("level"), F.lit(metric).alias("metric"), F.lit(tier).alias("tier"),
+        F.lit(division).cast("boolean").alias("hardline")))])
+    long = (table.select("dept_code", F.col(group_col).alias("group_key"), *[F.col(c).cast("double") for c in facts])
+            .unpivot(["dept_code", "group_key"], list(facts), "cell", "computed")
+            .withColumn("cell", cell[F.col("cell")]))
+    return (long.where(F.coalesce(F.col("cell.hardline") == is_hardline(), F.lit(True)))
+            .select("dept_code", F.col("cell.level").alias("edit_level"), "group_key", "cell.metric", "cell.tier",
+                    "computed"))
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
@@ -139,14 +135,15 @@ def rescore_clothing(summary: DataFrame, effective: DataFrame) -> DataFrame:
 
 def _filled_cuts(sheet: DataFrame, group: str, cells: list[str]) -> DataFrame:
     """Cut-offs of a published table as planners left it: a value of 0 or more in
-    a cell's ``_man`` column replaces the computed one.  Of repeated rows the last
-    one counts."""
+    a cell's ``_man`` column replaces the computed one.  Of repeated rows the one with
+    the largest ``cutoff_row`` counts; in tables without that column, the last."""
     def number(name):
         return F.when(~F.isnan(name), F.col(name))
 
-    last = sheet.groupBy("dept_code", group).agg(F.max_by(F.struct(
+    row = F.col("cutoff_row") if "cutoff_row" in sheet.columns else F.col("_line")
+    last = sheet.withColumn("_line", F.monotonically_increasing_id()).groupBy("dept_code", group).agg(F.max_by(F.struct(
         *[F.when(number(f"{c}_man") >= 0, F.col(f"{c}_man")).otherwise(number(c)).alias(f"_{c}") for c in cells]),
-        "cutoff_row").alias("_cuts"))
+        row).alias("_cuts"))
     return last.select("dept_code", F.col(group).alias(f"_{group}"), "_cuts.*")
 
 

@@ -1,5 +1,6 @@
 """Reviews around scoring runs: what changed between two of them, where sales
-were left out, and whether markdowns sold more."""
+were left out, whether markdowns sold more, which planner edits take effect, and where
+hits were out of stock."""
 
 from __future__ import annotations
 
@@ -147,3 +148,85 @@ def markdown_response(wh: Warehouse, skus: DataFrame, p: ScoringParams) -> DataF
                  total("units_before", "bigint"), total("units_after", "bigint"),
                  total("net_before", "decimal(28,2)"), total("net_after", "decimal(28,2)"))
             .withColumn("uplift", F.when(F.col("units_before") > 0, ratio("units_after", "units_before"))))
+
+
+def label_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Options and their sales value per department and pair of labels in two scored tables."""
+    new = after.select("dept_code", "option", F.col("label").alias("label_after"))
+    return (before.select("dept_code", "option", F.col("label").alias("label_before"), "sales_value")
+            .join(new, ["dept_code", "option"]).groupBy("dept_code", "label_before", "label_after")
+            .agg(F.count(F.lit(1)).alias("options"), F.sum("sales_value").cast("decimal(38,2)").alias("sales_value")))
+
+
+def _folded(name: str):
+    return F.lower(F.trim(name)).alias("_folded")
+
+
+def _with_suggestion(edits: DataFrame, targets: DataFrame, keys: list[str], target: str, effect) -> DataFrame:
+    """Edits with ``effect``, or no_target and the closest of ``targets`` where theirs does not exist."""
+    exact = targets.select(*keys, target).distinct().withColumn("_exists", F.lit(True))
+    alike = targets.groupBy(*keys, _folded(target)).agg(F.min(target).alias("_alike"))
+    found = edits.join(exact, [*keys, target], "left").withColumn("_folded", _folded(target))
+    return (found.join(alike, [*keys, "_folded"], "left")
+            .withColumn("effect", F.when(F.col("_exists"), effect).otherwise(F.lit("no_target")))
+            .withColumn("suggestion", F.when(F.col("_exists").isNull(), F.col("_alike"))))
+
+
+def planner_edit_audit(options: DataFrame, cutoffs: DataFrame, item_edits: DataFrame,
+                       cutoff_edits: DataFrame) -> DataFrame:
+    """What becomes of every planner edit: used, or why not, and what a misspelt one probably meant.
+
+    ``options`` are a run's options, ``cutoffs`` its cut-off cells.  An edit whose
+    option or cut-off does not exist (no_target) gets the existing name that differs
+    only in case and outer blanks, the first of several.  Of several edits of a
+    cut-off the last one counts (the others are replaced); edits without a usable value
+    do nothing (no_value).
+    """
+    columns = ["source", "dept_code", "target", "planner", "edited_at", "effect", "suggestion"]
+    # Null unless one side is true: an unknown value sets nothing.
+    sets = (F.col("item_exclusion") == 1) | (F.col("multi_overwrite") == 0)
+    items = _with_suggestion(item_edits, options, ["dept_code"], "option",
+                             F.when(sets, F.lit("used")).otherwise(F.lit("no_value")))
+
+    cell = ["dept_code", "edit_level", "metric", "tier"]
+    order = F.struct("edited_at", "edit_id")
+    last = cutoff_edits.groupBy(*cell, "group_key").agg(F.max(order).alias("_last"))
+    ranked = cutoff_edits.join(last, [*cell, "group_key"])
+    value = F.col("manual_value")
+    changes = _with_suggestion(ranked, cutoffs, cell, "group_key",
+                               F.when(order != F.col("_last"), F.lit("replaced"))
+                               .when(value.isNull() | F.isnan(value) | (value < 0), F.lit("no_value"))
+                               .otherwise(F.lit("used")))
+    return (items.select(F.lit("item").alias("source"), "dept_code", F.col("option").alias("target"), *columns[3:])
+            .unionByName(changes.select(F.lit("cutoff").alias("source"), "dept_code",
+                                        F.col("group_key").alias("target"), *columns[3:])))
+
+
+def due_stores(hits: DataFrame, availability: DataFrame, grades: DataFrame) -> DataFrame:
+    """Every store meant to carry each of ``hits``: graded high enough, in a company where it is available."""
+    companies = availability.where("available = 1").select("plu", "colour", "store_company")
+    offered = key_join(hits, companies, ["plu", "colour"], "inner")
+    return (offered.join(grades, ["dept_code", "store_company"])
+            .where(F.col("store_grade") >= F.col("option_grade")))
+
+
+def hit_stock_gaps(due: DataFrame, facts: DataFrame) -> DataFrame:
+    """Selling weeks of hits in which a store meant to carry them had none, and the sales lost.
+
+    A week is stocked if the store sold or held some; empty if it counted the option and
+    had none; unseen without a count, which is not taken for zero stock.  Empty weeks cost
+    the option's usual weekly sales in a store.
+    """
+    place = [*OPTION_KEYS, "store_number"]
+    windows = due.select(*place, "week_start", "week_end")
+    weeks = key_join(facts, windows, place, "inner").where(F.col("pcal_week_key").between(F.col("week_start"), F.col("week_end")))
+    stocked = F.coalesce(F.col("sales_units") > 0, F.lit(False)) | F.coalesce(F.col("stock_units") > 0, F.lit(False))
+    seen = weeks.groupBy(*place).agg(F.count(F.when(stocked, 1)).cast("int").alias("stocked_weeks"),
+                                     F.count(F.when(~stocked & (F.col("stock_rows") > 0), 1)).cast("int").alias("empty_weeks"))
+    rows = key_join(due, seen, place).fillna(0, ["stocked_weeks", "empty_weeks"])
+    length = F.col("week_end") - F.col("week_start") + 1
+    rows = rows.withColumn("unseen_weeks", (length - F.col("stocked_weeks") - F.col("empty_weeks")).cast("int"))
+    return (rows.where("empty_weeks + unseen_weeks > 0")
+            .select(*place, "stocked_weeks", "empty_weeks", "unseen_weeks",
+                    (F.col("empty_weeks") * F.col("grade_ros")).alias("lost_units"),
+                    (F.col("empty_weeks") * F.col("grade_ros_value")).alias("lost_value")))

@@ -45,12 +45,14 @@ def _perf_over(num, den):
             .when(F.col(num) > 0, F.lit(VERY_LARGE)))
 
 
+def _hardline_plan():
+    """Planned sales, scaled by the share of planned intake that arrived."""
+    return ratio(F.col("sales_retail_ap").cast("double") * F.col("inflows_act").cast("double"), "intake_ap")
+
+
 def class_tiers_hardline(cpa: DataFrame) -> DataFrame:
     """perf = sales / (plan x inflows / intake) - 1 and three tier shares per class."""
-    c = cpa.where(is_hardline())
-    den = ratio(F.col("sales_retail_ap").cast("double") * F.col("inflows_act").cast("double"),
-                "intake_ap")
-    c = c.withColumn("_den", den)
+    c = cpa.where(is_hardline()).withColumn("_den", _hardline_plan())
     perf = _perf_over("sales_retail_act", "_den")
     c = c.withColumn("perf", perf)
     t1, t2, t3 = _bands(F.col("perf"), True, HARDLINE_CLASS_SHARES)
@@ -78,17 +80,20 @@ def _dept_sums(cpa: DataFrame) -> DataFrame:
                                        "markdown_ap", "inflows_act", "intake_ap"]])
 
 
-def sell_through_tiers(cpa: DataFrame) -> DataFrame:
+def sell_through_tiers(cpa: DataFrame, hardline_plan: bool = False) -> DataFrame:
     """Department perf from summed class figures and two sell-through shares.
 
     Hardline keeps the planning model's divisor plan x inflows / intake - 1; a
-    zero intake or a divisor <= 0 is replaced by 1.
+    zero intake or a divisor <= 0 is replaced by 1.  With ``hardline_plan`` it is compared
+    with plan as hardline classes are.
     """
     d = _dept_sums(cpa)
-    hl_den = ratio(F.col("sales_retail_ap").cast("double") * F.col("inflows_act").cast("double"),
-                   "intake_ap") - 1
+    hl_den = _hardline_plan() - 1
     hl_den = F.when((F.col("intake_ap") == 0) | hl_den.isNull() | (hl_den <= 0), F.lit(1.0)).otherwise(hl_den)
     hl_perf = ratio("sales_retail_act", hl_den)
+    if hardline_plan:
+        d = d.withColumn("_den", _hardline_plan())
+        hl_perf = _perf_over("sales_retail_act", "_den")
     cl_perf = _perf_over("sales_retail_act", "sales_retail_ap")
     d = d.withColumn("perf", F.when(is_hardline(), hl_perf).otherwise(cl_perf))
     t1, t2 = _bands(F.col("perf"), False, SELL_THROUGH_SHARES)

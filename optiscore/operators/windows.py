@@ -22,13 +22,13 @@ from .joins import key_join
 
 def weekly_rollup(fact: DataFrame) -> DataFrame:
     """Row count and measure sums per option, week, period type and store grade."""
-    return (fact.groupBy(*OPTION_KEYS, "pcal_week_key", "period_type", "store_grade")
+    return (fact.groupBy("option_id", *OPTION_KEYS, "pcal_week_key", "period_type", "store_grade")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(zero_if_null("sales_units")).cast("bigint").alias("units"),
                  F.sum(zero_if_null("sales_value", "decimal(28,2)")).alias("value"),
                  F.sum(zero_if_null("stock_units")).cast("bigint").alias("stock"),
                  F.sum("in_stock").cast("bigint").alias("in_stock"),
-                 F.sum("any_stock").cast("bigint").alias("any_stock")))
+                 F.sum("any_stock").cast("bigint").alias("any_stock")).drop("option_id"))
 
 
 def with_constants(rollup: DataFrame, consts: DataFrame) -> DataFrame:

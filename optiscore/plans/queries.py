@@ -15,14 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_PARAMS
+from ..config import DEFAULT_PARAMS, HIT
 from ..functions.columns import OPTION_KEYS, is_hardline
-from ..operators import clean, enrich, extracts, feed, overrides, reviews, scoring
+from ..operators import clean, enrich, extracts, feed, forecast, overrides, reviews, scoring
 from ..operators.metrics import OPTION_METRICS_COLUMNS
-from ..session import is_folder, new_work_dir
+from ..session import is_folder, materialize, new_work_dir
 from ..sources.tables import Warehouse, table_path
 from ..streaming import weekly_sales as stream
-from . import jobs
+from . import jobs, scenarios
 from .run import Scoring, ScoringRun, scoring_for
 
 FACT_KEYS = OPTION_KEYS + ["store_number", "pcal_week_key"]
@@ -145,7 +145,7 @@ def attach_store_grade(spark, folder):
 
 
 def attach_week_key(spark, folder):
-    return _run(spark, folder).keyed_inventory
+    return _run(spark, folder).keyed_inventory.drop("option_id")
 
 
 def attach_availability(spark, folder):
@@ -168,7 +168,8 @@ def promo_span(spark, folder):
 
 
 def stock_flags(spark, folder):
-    return _run(spark, folder).enriched_fact.select(*FACT_KEYS, "in_stock", "any_stock")
+    run = _run(spark, folder)
+    return enrich.stock_flag_columns(run.keyed_inventory, run.p).select(*FACT_KEYS, "in_stock", "any_stock")
 
 
 def expected_stores(spark, folder):
@@ -543,3 +544,31 @@ def planner_sheet_rescore(spark, folder):
                 "sell_through_score double, md_score double, total_score double, label string")
     return rescored.select("sheet_row", "dept_code", "option", "ros_score", "ros_margin_score",
                            "sell_through_score", "md_score", "total_score", "label")
+
+
+def planner_edit_audit(spark, folder):
+    """Which planner edits take effect in a scoring run, and why others do not."""
+    sc, wh = _scoring(spark, folder), Warehouse(spark, folder)
+    cutoffs = overrides.threshold_overrides(sc.class_threshold_table, sc.peer_threshold_table, wh.threshold_edits)
+    return reviews.planner_edit_audit(sc.metrics, cutoffs, wh.raw("item_overrides"), wh.raw("threshold_edits"))
+
+
+def hit_stock_gaps(spark, folder):
+    """Selling weeks in which stores meant to carry a hit had none of it."""
+    run = _run(spark, folder)
+    hits = scoring_for(run).scored.where((F.col("label") == HIT) & ((F.col("week_start") != 0) | (F.col("week_end") != 0)))
+    hits = hits.select(*OPTION_KEYS, "option_grade", "week_start", "week_end", "grade_ros", "grade_ros_value")
+    facts = extracts.weekly_facts(run.wh, run.till_weekly, run.skus, run.comparable_stores, hits, run.p)
+    return reviews.hit_stock_gaps(reviews.due_stores(hits, run.availability_long, run.store_grades), facts)
+
+
+def scoring_scenarios(spark, folder):
+    """Options that change label if one disputed choice in the scoring is made the other way."""
+    return scenarios.label_moves(_run(spark, folder))
+
+
+def early_hit_forecast(spark, folder):
+    """Whether each option will be a hit, forecast from its first two selling weeks."""
+    run = _run(spark, folder)
+    early = materialize(forecast.early_figures(run.option_metrics, run.rollup), "early_figures")
+    return forecast.train(early, scoring_for(run).scored, new_work_dir(spark, "hit_model"))

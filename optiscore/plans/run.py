@@ -8,6 +8,7 @@ scored together; every group, window and join carries ``dept_code``.
 Flow::
 
     till, stock -> till_weekly, weekly_inventory           (extract)
+       sales_totals, promoted_sales, stores and options in scope  (small, saved once)
     -> grades, week keys, period types, stock flags        (enrichment)
     -> weekly_rollup -> windows, gated sales, sell-through (option-week grain)
     -> option_metrics                                      (option grain, checkpoint)
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, ScoringParams
-from ..functions.columns import OPTION_KEYS
+from ..functions.columns import OPTION_KEYS, option_id
 from ..operators import clean, enrich, extracts, metrics, scoring, windows
 from ..session import materialize
 from ..sources.tables import Warehouse
@@ -37,6 +38,13 @@ class ScoringRun:
         self.p = params
         self._inventory = inventory
 
+    def variant(self, shared: list[str], **changes) -> ScoringRun:
+        """The run with changed parameters, which reuses the steps named in ``shared``."""
+        other = ScoringRun(self.wh, self.p.with_(**changes), self._inventory)
+        # cached_property keeps what it has built under its own name.
+        other.__dict__.update({name: getattr(self, name) for name in shared})
+        return other
+
     # ---------------------------------------------------------- extracts
     @cached_property
     def bounds(self):
@@ -70,17 +78,27 @@ class ScoringRun:
     def till_weekly(self) -> DataFrame:
         return materialize(extracts.till_weekly(self.wh, self.p), "till_weekly")
 
+    # The three tables below, the extract and nothing else read the weekly till
+    # rollup.  They and what follows from them are small, and most steps need them.
+    @cached_property
+    def sales_totals(self) -> DataFrame:
+        return materialize(extracts.sku_store_totals(self.till_weekly), "sales_totals")
+
+    @cached_property
+    def promoted_sales(self) -> DataFrame:
+        return materialize(extracts.promoted_sales(self.till_weekly, self.wh), "promoted_sales")
+
     @cached_property
     def comparable_stores(self) -> DataFrame:
-        return extracts.comparable_stores(self.wh, self.till_weekly, self.p)
+        return materialize(extracts.comparable_stores(self.wh, self.sales_totals, self.p), "comparable_stores")
 
     @cached_property
     def qualifying_options(self) -> DataFrame:
-        return extracts.qualifying_options(self.till_weekly, self.skus, self.p)
+        return materialize(extracts.qualifying_options(self.sales_totals, self.skus, self.p), "qualifying_options")
 
     @cached_property
     def store_dept_sales(self) -> DataFrame:
-        return extracts.store_dept_sales(self.wh, self.till_weekly, self.skus,
+        return extracts.store_dept_sales(self.wh, self.sales_totals, self.skus,
                                          self.comparable_stores, self.p)
 
     @cached_property
@@ -89,14 +107,15 @@ class ScoringRun:
         weekly rollup, which is cut, and the extract job writes it itself, so
         the largest intermediate is written once, not twice."""
         if self._inventory is not None:
-            return extracts.in_departments(self._inventory, self.p)
+            saved = extracts.in_departments(self._inventory, self.p)
+            return saved.withColumn("option_id", option_id()).repartition("option_id")
         return extracts.weekly_inventory(
             self.wh, self.till_weekly, self.skus, self.comparable_stores,
             self.qualifying_options, self.p)
 
     @cached_property
     def option_master(self) -> DataFrame:
-        return extracts.option_master(self.till_weekly, self.skus, self.qualifying_options,
+        return extracts.option_master(self.sales_totals, self.skus, self.qualifying_options,
                                       self.p)
 
     @cached_property
@@ -109,21 +128,21 @@ class ScoringRun:
 
     @cached_property
     def promo_weeks(self) -> DataFrame:
-        return extracts.promo_weeks(self.wh, self.till_weekly, self.skus,
+        return extracts.promo_weeks(self.wh, self.promoted_sales, self.skus,
                                     self.qualifying_options, self.p)
 
     @cached_property
     def tv_promo_options(self) -> DataFrame:
-        return extracts.tv_promo_options(self.wh, self.till_weekly, self.skus,
+        return extracts.tv_promo_options(self.wh, self.promoted_sales, self.skus,
                                          self.qualifying_options, self.p)
 
     @cached_property
     def subclass_option_totals(self) -> DataFrame:
-        return extracts.subclass_option_totals(self.wh, self.till_weekly, self.skus, self.p)
+        return extracts.subclass_option_totals(self.wh, self.sales_totals, self.skus, self.p)
 
     @cached_property
     def class_plan_actual(self) -> DataFrame:
-        return extracts.class_plan_actual(self.wh, self.till_weekly, self.skus, self.p)
+        return extracts.class_plan_actual(self.wh, self.sales_totals, self.skus, self.p)
 
     # ------------------------------------------------------------- clean
     @cached_property
@@ -141,7 +160,7 @@ class ScoringRun:
     # ------------------------------------------------------------ enrich
     @cached_property
     def store_grades(self) -> DataFrame:
-        return enrich.store_grades(self.store_dept_sales, self.p)
+        return materialize(enrich.store_grades(self.store_dept_sales, self.p), "store_grades")
 
     @cached_property
     def graded_inventory(self) -> DataFrame:
@@ -161,12 +180,15 @@ class ScoringRun:
         return materialize(enrich.coverage_thresholds(self.expected_stores,
                                                       self.option_grades, self.p), "coverage_thresholds")
 
+    @cached_property
+    def option_facts(self) -> DataFrame:
+        return materialize(enrich.option_facts(self.option_dedup, self.promo_weeks), "option_facts")
+
     @cached_property
     def enriched_fact(self) -> DataFrame:
         """Store-week fact with unit price, period type and stock flags."""
         f = enrich.unit_price_columns(self.keyed_inventory)
-        f = enrich.period_type_columns(f, enrich.promo_keys(self.promo_weeks),
-                                       self.option_dedup, self.p)
+        f = enrich.period_type_columns(f, self.option_facts, self.p)
         return enrich.stock_flag_columns(f, self.p)
 
     # ----------------------------------------------------------- windows
@@ -210,13 +232,21 @@ class ScoringRun:
         return metrics.period_measures(self.option_totals, self.gated_weekly_sales,
                                        self.selling_windows)
 
+    @cached_property
+    def benchmark_grades(self) -> DataFrame:
+        """Grades of the options that set promo factors and grade ratios."""
+        if self.p.excluded_set_factors:
+            return self.option_grades
+        return extracts.semi_join(self.option_grades, metrics.included_options(
+            self.option_totals, self.selling_windows, self.window_week_stats, self.tv_promo_options, self.p), OPTION_KEYS)
+
     @cached_property
     def grade_ratios(self) -> DataFrame:
-        return metrics.grade_ratios(self.rollup, self.option_grades, self.option_totals, self.p)
+        return metrics.grade_ratios(self.rollup, self.benchmark_grades, self.option_totals, self.p)
 
     @cached_property
     def promo_factor(self) -> DataFrame:
-        return metrics.promo_factor(self.period_measures, self.option_grades)
+        return metrics.promo_factor(self.period_measures, self.benchmark_grades)
 
     @cached_property
     def option_metrics(self) -> DataFrame:
@@ -240,8 +270,10 @@ class Scoring:
     planner rescoring (over edited metrics).
     """
 
-    def __init__(self, option_metrics: DataFrame, class_plan_actual: DataFrame):
+    def __init__(self, option_metrics: DataFrame, class_plan_actual: DataFrame,
+                 params: ScoringParams = DEFAULT_PARAMS):
         self.metrics = option_metrics
+        self.p = params
         self.cpa = class_plan_actual
 
     @cached_property
@@ -250,7 +282,7 @@ class Scoring:
 
     @cached_property
     def sell_through_tiers(self) -> DataFrame:
-        return scoring.sell_through_tiers(self.cpa)
+        return scoring.sell_through_tiers(self.cpa, self.p.hardline_plan)
 
     @cached_property
     def markdown_tiers(self) -> DataFrame:
@@ -301,7 +333,7 @@ class Scoring:
 
 
 def scoring_for(run: ScoringRun) -> Scoring:
-    return Scoring(run.option_metrics, run.class_plan_actual)
+    return Scoring(run.option_metrics, run.class_plan_actual, run.p)
 
 
 __all__ = ["ScoringRun", "Scoring", "scoring_for", "OPTION_KEYS", "F"]

@@ -1,49 +1,31 @@
-"""Sinks: partitioned tables replaced one department at a time, and plain
-report tables.
-
-Partitioned writes of some departments use dynamic partition overwrite, so a run
-replaces only the departments in its scope.  Spark's commit protocol stages the files and
-moves whole partitions at job commit, so a run stopped half-way leaves the
-previous partitions untouched and a rerun leaves no duplicates.
-"""
+"""Sinks: tables by department in versions, and plain report tables."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An empty file holding the table's schema, so a table with no partitions yet
-# still reads back with all its columns.  Names starting with "_" are skipped
-# by partition discovery.
-SCHEMA_FOLDER = "_schema"
+from . import versions
 
 
 def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = None,
-                        spread_by: list[str] | None = None, fmt: str = "parquet",
-                        departments: tuple[str, ...] | None = None) -> str:
+                        fmt: str = "parquet", departments: tuple[str, ...] | None = None) -> str:
     """Write df partitioned by dept_code, replacing the departments in scope.
 
     Without ``departments`` the whole table is replaced.  With them, others keep
-    their rows, and a department in scope that has no rows left is emptied.
+    their rows, and a department in scope that has no rows left is emptied.  Readers
+    see the new rows once all are written; a run that fails changes nothing.
 
     A department can hold a large share of all rows, so it is never funnelled
-    into one task: with ``spread_by`` the rows are hashed on the department
-    together with those columns (keeping each option's rows in one file);
-    without it the upstream partitioning is kept and each task writes its own
+    into one task: the partitioning of ``df`` is kept, and each task writes its own
     file per department it holds.
     """
-    out = df.repartition("dept_code", *spread_by) if spread_by else df
-    out = out.sortWithinPartitions("dept_code", *(sort_by or []))
-    seen = Observation()
-    if departments:
-        out = out.observe(seen, *[F.count(F.when(F.col("dept_code") == d, 1)).alias(f"d{i}")
-                                  for i, d in enumerate(departments)])
-    writer = (out.write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic" if departments else "static")
-              .partitionBy("dept_code")
-              .format(fmt))
+    spark = df.sparkSession
+    before, folder = versions.current(spark, path), versions.new_folder()
+    writer = (df.sortWithinPartitions("dept_code", *(sort_by or []))
+              .write.partitionBy("dept_code").format(fmt))
     if fmt == "csv":
         # Compressed text for spreadsheet users; one gzip file per task and
         # department, so reading stays parallel across files.  Spaces are
@@ -51,12 +33,12 @@ def write_by_department(df: DataFrame, path: str, sort_by: list[str] | None = No
         writer = (writer.option("header", True).option("compression", "gzip")
                   .option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
-    writer.save(path)
-    for i, department in enumerate(departments or ()):
-        if not seen.get[f"d{i}"]:
-            empty = df.limit(0).drop("dept_code").write.mode("overwrite").format(fmt)
-            empty.option("header", True).save(os.path.join(path, f"dept_code={department}"))
-    df.limit(0).write.mode("overwrite").parquet(os.path.join(path, SCHEMA_FOLDER))
+    writer.save(os.path.join(path, folder))
+    kept = {}
+    if departments:
+        kept = dict(before.folders or {}) | {f"dept_code={d}": None for d in departments}
+    written = {name: folder for name in versions.partitions(spark, os.path.join(path, folder))}
+    versions.switch(spark, path, before, kept | written, df.schema)
     return path
 
 
@@ -65,17 +47,22 @@ def read_by_department(spark: SparkSession, path: str, columns: list[str],
     """Read a department-partitioned table back in its declared column order.
 
     With ``departments`` only those partitions are read, and a department that
-    was never written stops the read (Spark reports the missing folder) rather
-    than silently scoring nothing.
+    was never written stops the read rather than silently scoring nothing.
     """
-    schema = spark.read.parquet(os.path.join(path, SCHEMA_FOLDER)).schema
-    reader = spark.read.schema(schema).format(fmt)
+    table = versions.current(spark, path)
+    if table.folders is None:
+        raise FileNotFoundError(f"no complete version of a table in {path}")
+    names = [f"dept_code={d}" for d in departments] if departments else sorted(table.folders)
+    missing = [name for name in names if name not in table.folders]
+    if missing:
+        raise FileNotFoundError(f"{path} was never written for {', '.join(missing)}")
+    parts = [os.path.join(path, table.folders[name], name) for name in names if table.folders[name]]
+    if not parts:
+        return spark.createDataFrame([], table.schema).select(*columns)
+    reader = spark.read.schema(table.schema).option("basePath", path).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    if departments:
-        parts = [os.path.join(path, f"dept_code={d}") for d in departments]
-        return reader.option("basePath", path).load(parts).select(*columns)
-    return reader.load(path).select(*columns)
+    return reader.load(parts).select(*columns)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -118,3 +105,12 @@ def publish_by_department(report: DataFrame, departments: DataFrame, path: str)
     stored = departments.sparkSession.read.schema(fields).options(**CSV_REPORT_READ).csv(path)
     counts = stored.groupBy(F.col("department").alias("dept_code")).agg(F.count(F.lit(1)).alias("data_rows"))
     return departments.join(counts, "dept_code", "left").fillna(0, ["data_rows"])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Every department's CSV report below ``path`` as text, with whatever columns it has now.
+
+    All departments need the same header; a file with another one stops the read.
+    """
+    return (spark.read.options(**(CSV_REPORT_READ | {"enforceSchema": False, "recursiveFileLookup": True}))
+            .csv(path))

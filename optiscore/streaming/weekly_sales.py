@@ -3,13 +3,15 @@
 Lines may be re-sent as exact copies, out of order, and weeks after their sale.
 Each micro-batch
 
-1. lands its lines below ``<table>/lines``, by batch and planning week;
+1. lands its lines below ``<table>/lines``, by planning week and load: the id of the
+   stream and the number of the batch;
 2. sums the weeks it touched again from all their landed lines, counting each
    ``line_id`` once, and replaces those weeks in ``<table>/weekly``.
 
 No line is dropped for its delay, and a batch repeated after a restart replaces
-what it wrote before, so nothing is counted twice.  The work of a batch follows
-the weeks that it touches, not the length of the history.
+what it wrote before, so nothing is counted twice.  A stream with a new checkpoint
+has a new id: it adds to the lines of earlier streams and never replaces them.  The
+work of a batch follows the weeks that it touches, not the length of the history.
 """
 
 from __future__ import annotations
@@ -71,17 +73,21 @@ def start_weekly_sales_stream(spark: SparkSession, lines: DataFrame, calendar: D
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        own = os.path.join(landed, f"batch_id={batch_id}")
-        dated = batch.join(F.broadcast(days), batch.sale_date == days.cal_date).drop("cal_date")
-        dated.write.mode("overwrite").partitionBy("pcal_week_key").parquet(own)
-        schema = f"{TILL_STREAM_SCHEMA}, pcal_week_key int"
+        load = f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        dated = (batch.join(F.broadcast(days), batch.sale_date == days.cal_date).drop("cal_date")
+                 .withColumn("load", F.lit(load)))
         # At most one row per calendar week.
-        weeks = [r[0] for r in session.read.schema(schema).parquet(own).select("pcal_week_key").distinct().collect()]
-        if weeks:
-            touched = session.read.schema(schema).parquet(landed).where(F.col("pcal_week_key").isin(weeks))
-            (_sums(touched.dropDuplicates(["pcal_week_key", "line_id"]))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pcal_week_key").parquet(weekly))
+        weeks = sorted(r[0] for r in dated.select("pcal_week_key").distinct().collect())
+        if not weeks:
+            return
+        # Rebalanced, a week's lines fill few files, and a busy week is not one task's work.
+        (dated.hint("rebalance", "pcal_week_key").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("pcal_week_key", "load").parquet(landed))
+        touched = (session.read.schema(f"{TILL_STREAM_SCHEMA}, pcal_week_key int, load string")
+                   .option("basePath", landed).parquet(*[os.path.join(landed, f"pcal_week_key={w}") for w in weeks]))
+        (_sums(touched.dropDuplicates(["pcal_week_key", "line_id"])).hint("rebalance", "pcal_week_key")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pcal_week_key").parquet(weekly))
 
     writer = (lines.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))

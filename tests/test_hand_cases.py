@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optiscore.config import DEFAULT_PARAMS as P
-from optiscore.functions.columns import option_key
+from optiscore.functions.columns import option_id, option_key
 from optiscore.operators import clean, enrich, metrics, overrides, scoring, windows
 
 
@@ -81,8 +81,8 @@ def test_unit_price_and_period_type_examples(spark):
                                    "dept_code string, plu bigint, colour string, initial_retail_price decimal(18,2)")
     promos = spark.createDataFrame([("D", 1, "Red", "A", 102), ("D", 1, "Red", None, 102)],
                                    "dept_code string, plu bigint, colour string, store_company string, pcal_week_key int")
-    f = enrich.unit_price_columns(fact)
-    f = enrich.period_type_columns(f, enrich.promo_keys(promos), prices, P)
+    f = enrich.unit_price_columns(fact.withColumn("option_id", option_id()))
+    f = enrich.period_type_columns(f, enrich.option_facts(prices, promos), P)
     got = dict(rows(f, "store_number", "period_type"))
     assert got == {1: "Regular", 2: "Markdown", 3: "Regular", 4: "Regular", 5: "Markdown",
                    6: "Promo", 7: "Regular"}

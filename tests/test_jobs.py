@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from optiscore.config import DEFAULT_PARAMS
 from optiscore.operators.scoring import SUMMARY_CLOTHING, SUMMARY_HARDLINE
 from optiscore.plans import jobs
-from optiscore.session import checkpoint_root, is_folder, new_work_dir, temporary_work_dirs
+from optiscore.session import checkpoint_root, is_folder, materialize, new_work_dir, temporary_work_dirs
+from optiscore.sources import sinks, versions
 from optiscore.sources.tables import MissingColumnsError, read_table
 from optiscore.streaming import weekly_sales as ws
 
@@ -150,3 +151,90 @@ def test_stream_equals_batch_and_restarts_without_double_counting(spark, wh_dir,
     got = sorted(tuple(r) for r in ws.read_weekly_sales(spark, table).collect())
     want = sorted(tuple(r) for r in ws.weekly_sales_batch(till, cal).collect())
     assert got == want
+
+
+def test_a_new_checkpoint_adds_to_the_lines_of_earlier_streams(spark, wh_dir, tmp_out):
+    till = spark.read.parquet(os.path.join(wh_dir, "till_sales.parquet"))
+    cal = spark.read.parquet(os.path.join(wh_dir, "calendar_days.parquet"))
+    table = os.path.join(tmp_out, "table")
+    for part in (0, 1):
+        feed = os.path.join(tmp_out, f"feed{part}")
+        till.where(F.col("line_id") % 2 == part).coalesce(1).write.parquet(feed)
+        ws.start_weekly_sales_stream(spark, ws.till_stream(spark, feed), cal, table,
+                                     os.path.join(tmp_out, f"checkpoint{part}")).awaitTermination()
+    assert sorted(ws.read_weekly_sales(spark, table).collect()) == sorted(ws.weekly_sales_batch(till, cal).collect())
+
+
+def test_a_failed_rewrite_leaves_the_old_rows(spark, tmp_out):
+    def rows(n):
+        return spark.range(n).selectExpr("id", "concat('1-1-', id % 3) AS dept_code")
+
+    path = os.path.join(tmp_out, "table")
+    sinks.write_by_department(rows(30), path)
+    fails = rows(300).withColumn("id", F.when(F.col("id") == 299, F.raise_error(F.lit("made to fail")).cast("long"))
+                                 .otherwise(F.col("id")))
+    for departments in (None, ("1-1-0",)):
+        with pytest.raises(Exception, match="made to fail"):
+            sinks.write_by_department(fails, path, departments=departments)
+        assert sinks.read_by_department(spark, path, ["id", "dept_code"]).count() == 30
+    assert len(versions.unused_folders(spark, path)) == 2
+    # One department is replaced, one emptied, the third stays.
+    sinks.write_by_department(rows(300).where("dept_code = '1-1-0'"), path, departments=("1-1-0", "1-1-1"))
+    counts = sinks.read_by_department(spark, path, ["id", "dept_code"]).groupBy("dept_code").count().collect()
+    assert {r["dept_code"]: r["count"] for r in counts} == {"1-1-0": 100, "1-1-2": 10}
+
+
+def test_of_two_writers_at_once_the_later_fails(spark, tmp_out):
+    before = versions.current(spark, tmp_out)
+    versions.switch(spark, tmp_out, before, {"a": "one"})
+    with pytest.raises(Exception, match="exists"):
+        versions.switch(spark, tmp_out, before, {"a": "two"})
+    assert versions.current(spark, tmp_out).folders == {"a": "one"}
+
+
+def test_a_failed_run_leaves_the_last_one(spark, wh_dir, tmp_out, monkeypatch):
+    jobs.run_scoring(spark, wh_dir, tmp_out)
+    saved = jobs.read_summaries(spark, tmp_out)[0].count()
+    metrics = {r.dept_code: r["count"] for r in jobs.read_checkpoint(spark, tmp_out)[0].groupBy("dept_code").count().collect()}
+    dept = min(metrics)
+    scope = DEFAULT_PARAMS.with_(departments=(dept,), min_units=10**9)
+    with monkeypatch.context() as patched:
+        def stop(*_):
+            raise RuntimeError("stopped")
+        patched.setattr(jobs, "write_scoring_outputs", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.run_scoring(spark, wh_dir, tmp_out, scope)
+    assert jobs.read_summaries(spark, tmp_out)[0].count() == saved
+    # A run of one department keeps what is saved for the others.
+    jobs.run_scoring(spark, wh_dir, tmp_out, scope)
+    after = {r.dept_code: r["count"] for r in jobs.read_checkpoint(spark, tmp_out)[0].groupBy("dept_code").count().collect()}
+    assert after == {d: n for d, n in metrics.items() if d != dept}
+
+
+def test_published_reports_are_rescored_as_planners_left_them(spark, scored_run, tmp_out):
+    run_dir = os.path.dirname(scored_run["option_metrics"])
+    departments = spark.read.parquet(scored_run["class_thresholds"]).select("dept_code").distinct()
+    jobs.publish_reports(spark, run_dir, departments, tmp_out)
+    path = os.path.join(tmp_out, "summary_hardline")
+    before = {(r.dept_code, r.option): r for r in sinks.read_published(spark, path).collect()}
+    rows = {(r.dept_code, r.option): r for r in jobs.rescore_published(spark, tmp_out).collect()}
+    assert before and before.keys() <= rows.keys()
+    for key, r in before.items():
+        assert rows[key].label_before == r.label and (rows[key].label == r.label or r.total_score is None)
+
+    # A planner's column in the middle, and a cut-off that every option reaches.
+    target = min(before)
+    note = ' "a", b\n c '
+    summary = sinks.read_published(spark, path)
+    columns = [*summary.columns[:3], "note", *summary.columns[3:]]
+    summary = materialize(summary.withColumn("note", F.lit(note)).select(*columns), "edited")
+    sinks.publish_by_department(summary, departments, path)
+    classes = sinks.read_published(spark, os.path.join(tmp_out, "class_cutoffs"))
+    filled = materialize(classes.withColumn("ros_v_tier1_man", F.lit("0")), "edited")
+    sinks.publish_by_department(filled, departments, os.path.join(tmp_out, "class_cutoffs"))
+    rows = {(r.dept_code, r.option): r for r in jobs.rescore_published(spark, tmp_out).collect()}
+    assert rows[target].own == {"note": note} and rows[target].ros_score in (0.0, 1.5)
+    again = sinks.read_published(spark, path)
+    assert again.columns == summary.columns and {r.note for r in again.collect()} == {note}
+    assert {(r.dept_code, r.option): r.label for r in again.collect()} == {k: rows[k].label for k in before}
+    assert sinks.read_published(spark, os.path.join(tmp_out, "class_cutoffs")).exceptAll(filled).count() == 0

@@ -2,7 +2,7 @@
 and on the smallest sample warehouse."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +118,59 @@ def test_every_till_line_has_one_fate(spark, sample):
         F.sum("sales_units").alias("units"), F.sum("sales_value").alias("value")).collect()
     scored = {r.dept_code: (r.units, r.retail_value) for r in rows if r.fate == "scored"}
     assert scored and scored == {r.dept_code: (r.units, r.value) for r in totals if r.units is not None}
+
+
+def test_every_planner_edit_is_accounted_for(spark):
+    options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
+                                    "dept_code string, option string")
+    cells = spark.createDataFrame([("d", "class", "Mugs", "ROS_V", 1), ("d", "class", "Mugs", "ROS_V", 2)],
+                                  "dept_code string, edit_level string, group_key string, metric string, tier int")
+    day = [datetime(2026, 1, d) for d in (1, 2)]
+    items = spark.createDataFrame(
+        [("d", o, e, m, str(i), day[0]) for i, (o, e, m) in enumerate([
+            ("10 Red", 1, None), ("10 Red", None, 0), ("11 Red", 0, 1), ("11 Red", None, None), (" 10 RED ", 1, 1),
+            ("10 Blue", 1, 1), ("11 Red", 0, 0)])],
+        "dept_code string, option string, item_exclusion int, multi_overwrite int, planner string, edited_at timestamp")
+    cutoffs = spark.createDataFrame(
+        [(i, "d", "class", g, "ROS_V", t, v, str(i), d) for i, (g, t, v, d) in enumerate([
+            ("Mugs", 1, 5.0, day[0]), ("Mugs", 1, -1.0, day[1]), ("Mugs", 2, 0.0, day[0]), ("mugs ", 2, 1.0, day[0]),
+            ("mugs", 3, 1.0, day[0])])],
+        "edit_id long, dept_code string, edit_level string, group_key string, metric string, tier int, "
+        "manual_value double, planner string, edited_at timestamp")
+    rows = reviews.planner_edit_audit(options, cells, items, cutoffs).collect()
+    assert sorted((r.source, r.planner, r.effect, r.suggestion) for r in rows) == [
+        ("cutoff", "0", "replaced", None), ("cutoff", "1", "no_value", None), ("cutoff", "2", "used", None),
+        ("cutoff", "3", "no_target", "Mugs"), ("cutoff", "4", "no_target", None),
+        ("item", "0", "used", None), ("item", "1", "used", None), ("item", "2", "no_value", None),
+        ("item", "3", "no_value", None), ("item", "4", "no_target", "10 Red"), ("item", "5", "no_target", None),
+        ("item", "6", "used", None)]
+
+
+def test_gaps_of_hits_by_store(spark):
+    hits = spark.createDataFrame([("d", 10, None, 2, 1005, 1008, 1.5, None)],
+                                 "dept_code string, plu long, colour string, option_grade int, week_start int, "
+                                 "week_end int, grade_ros double, grade_ros_value double")
+    offered = spark.createDataFrame([(10, None, "AAA", 1), (10, None, "BBB", 0), (10, "", "BBB", 1)],
+                                    "plu long, colour string, store_company string, available int")
+    grades = spark.createDataFrame([("d", 1, "AAA", 3), ("d", 2, "AAA", 2), ("d", 3, "AAA", 1), ("d", 4, "BBB", 3),
+                                    ("d", 5, "AAA", 2), ("e", 6, "AAA", 3)],
+                                   "dept_code string, store_number int, store_company string, store_grade int")
+    facts = [(1, 1004, None, 0, 1), (1, 1005, 2, None, 0), (1, 1006, None, 0, 1), (1, 1007, 0, -3, 2), (1, 1009, None, 0, 1),
+             *[(2, week, None, 4, 1) for week in range(1005, 1009)], (3, 1005, None, 0, 1)]
+    facts = spark.createDataFrame([("d", 10, None, *f) for f in facts],
+                                  "dept_code string, plu long, colour string, store_number int, pcal_week_key int, "
+                                  "sales_units long, stock_units long, stock_rows long")
+    rows = reviews.hit_stock_gaps(reviews.due_stores(hits, offered, grades), facts).collect()
+    assert sorted(tuple(r)[3:] for r in rows) == [(1, 1, 2, 1, 3.0, None), (5, 0, 0, 4, 0.0, None)]
+
+
+def test_scenarios_cover_the_run_and_leave_the_other_division_alone(spark, sample):
+    rows = queries.scoring_scenarios(spark, sample).collect()
+    sizes = {}
+    for r in rows:
+        sizes.setdefault(r.scenario, {}).setdefault(r.dept_code, [0, 0])
+        sizes[r.scenario][r.dept_code][0] += r.options
+        sizes[r.scenario][r.dept_code][1] += r.sales_value
+    assert len(sizes) == 4 and len({str(sorted(s.items())) for s in sizes.values()}) == 1
+    moved = {(r.scenario, r.dept_code[2]) for r in rows if r.label_before != r.label_after}
+    assert not moved & {("planned_markdown", "2"), ("hardline_plan", "1")}
