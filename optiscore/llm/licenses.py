@@ -19,20 +19,32 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-# Notices that projects print in their files and pages, by label.
+# Notices that projects print in their files and pages, by label.  Licenses whose
+# notices differ in a word or two are told apart by their names.
 NOTICES = (
+    ("agpl", "GNU Affero General Public License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License"
                " is distributed on an \"AS IS\" BASIS"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+            " promote products derived from this software without specific prior written permission"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-sa", "Attribution-ShareAlike 4.0 International"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public"
+            " License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the"
             " GNU General Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+            " is hereby granted"),
+    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("public-domain", "This is free and unencumbered software released into the public domain"),
 )
 
 CONTAINMENT = 0.9
@@ -89,15 +101,16 @@ def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINM
     Close means within the notice's reach, a number of consecutive words that
     grows with the notice; line ends do not matter.  Returns key, word (where the
     place starts, counted from 0), notice (its position in ``notices``), label and
-    share, the part of the notice's distinct words found there.  Texts are read in
-    blocks as long as the longest reach; each gives its best place for a notice.
+    share, the part of the notice's distinct words found there.  Of places closer than
+    the notice is long, the best one is returned.  Texts are read in blocks as long as
+    the longest reach.
 
     Words are ordered by how many blocks hold them, rarest first.  A block that
     meets the threshold must hold one of a notice's first
     ``size - needed + 1`` words, so only blocks with such a word are candidates
-    (prefix filter); they need enough words (length filter) and enough words at
-    or behind the first shared one (positional filter).  What is left is checked
-    word by word.
+    (prefix filter); they need enough words (length filter), and enough of them in
+    the order from the first shared one on (positional filter).  What is left is
+    checked word by word.
     """
     spark = docs.sparkSession
     known = notice_words(spark, notices)
@@ -113,37 +126,46 @@ def find_notices(docs: DataFrame, notices=NOTICES, containment: float = CONTAINM
 
     counts = held.select(F.explode("held").alias("word")).groupBy("word").count()
     frequency = {r.word: r["count"] for r in counts.collect()}  # at most one row per notice word
-    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
+    by_rank = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
+    rank = {w: i for i, w in enumerate(by_rank)}
 
     prefixes = []
     for number, label, words, reach in known:
         needed = math.ceil(containment * len(words) - 1e-9)
         ordered = sorted(words, key=rank.get)
-        prefixes += [(w, number, label, ordered, needed, at, reach)
+        prefixes += [(w, rank[w], number, label, ordered, needed, at, reach)
                      for at, w in enumerate(ordered[:len(words) - needed + 1])]
     table = spark.createDataFrame(
-        prefixes, "word string, notice int, label string, words array<string>, needed int, at int, reach int")
+        prefixes, "word string, rank int, notice int, label string, words array<string>, needed int, at int, reach int")
 
     starts = F.array(*[F.lit(w) for w in sorted({p[0] for p in prefixes})])
+    order = F.array(*[F.lit(w) for w in by_rank])
     candidates = (held.where(F.arrays_overlap("held", starts))
                   .withColumn("word", F.explode(F.array_intersect("held", starts)))
                   .join(F.broadcast(table), "word")
                   .where(F.size("held") >= F.col("needed"))
-                  # The earliest shared word alone stands for the pair, and no
-                  # more than the words from it onward can be shared.
+                  # The earliest shared word alone stands for the pair, and only
+                  # words from it onward can be shared.
                   .where(~F.arrays_overlap("held", F.slice("words", F.lit(1), F.col("at"))))
-                  .where(F.size("words") - F.col("at") >= F.col("needed"))
+                  .where(F.size(F.filter("held", lambda w: F.array_position(order, w) > F.col("rank"))) >= F.col("needed"))
                   .where(F.size(F.array_intersect("held", "words")) >= F.col("needed")))
     # Places start at a word of the notice, in the half that no earlier block has.
     first_words = F.filter(F.sequence(F.lit(1), F.least(F.size("words_there"), F.lit(step))),
                            lambda i: F.array_contains("words", F.get("words_there", i - 1)))
-    places = F.transform(first_words, lambda i: F.struct(
-        F.size(F.array_intersect(F.slice("words_there", i, F.col("reach")), F.col("words"))).alias("shared"),
-        (-i).alias("before")))
-    best = F.filter(F.array(F.array_max(places)), lambda p: p["shared"] >= F.col("needed"))
+    places = F.filter(F.transform(first_words, lambda i: F.struct(i.alias("at"), F.size(F.array_intersect(
+        F.slice("words_there", i, F.col("reach")), F.col("words"))).alias("shared"))),
+        lambda p: p["shared"] >= F.col("needed"))
+
+    def add(found: Column, place: Column) -> Column:
+        last = F.get(found, F.size(found) - 1)
+        apart = last.isNull() | (place["at"] >= last["at"] + F.size("words"))
+        return F.when(apart, F.concat(found, F.array(place))).when(
+            place["shared"] > last["shared"], F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(place))).otherwise(found)
+
+    best = F.aggregate(places, F.array().cast("array<struct<at:int,shared:int>>"), add)
     return (candidates.select("key", "block", "notice", "label", "words", F.explode(best).alias("best"))
             .select(F.col("key").alias(key),
-                    (F.col("block").cast("long") * step - F.col("best.before") - 1).alias("word"), "notice", "label",
+                    (F.col("block").cast("long") * step + F.col("best.at") - 1).alias("word"), "notice", "label",
                     (F.col("best.shared") / F.size("words")).alias("share")))
 
 

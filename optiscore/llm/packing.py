@@ -22,7 +22,8 @@ from optiscore.session import materialize
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
-CACHED_WORDS = 400_000
+PART_CHARS = 1 << 20    # of a text encoded at a time
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 # How byte-level vocabularies of this family cut text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,13 +40,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class WordCache(dict):
-    """Token ids, as little-endian 32-bit numbers, of words with the blank before them.
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit numbers.
 
-    A blank between two visible characters always starts a new token, so texts
-    can be encoded word by word, each distinct word once.  Texts that hold one of
-    the vocabulary's added tokens, such as an end-of-text mark, are encoded whole
-    by the tokenizers library, which gives these tokens their own ids.
+    Texts that hold one of the vocabulary's added tokens, such as an end-of-text mark,
+    are encoded by the tokenizers library, which gives these tokens their own ids;
+    others by tiktoken, several times as fast.
     """
 
     def __init__(self, vocabulary: str):
@@ -59,28 +59,30 @@ class WordCache(dict):
         ranks = {bytes(map(alphabet.__getitem__, token)): i
                  for token, i in model["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.irregular = re.compile(r"\s\s|^ ")
-        self.between = re.compile(r"(?<=\S) (?=\S)")
 
     @cached_property
     def tokenizer(self):
         from tokenizers import Tokenizer
         return Tokenizer.from_file(self.vocabulary)
 
-    def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.plain(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
         if self.added.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *rest = self.between.split(text) if self.irregular.search(text) else text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, rest))
+        return b"".join(np.array(self.encoding.encode_ordinary(part), "<u4").tobytes() for part in text_parts(text))
+
+
+def text_parts(text: str):
+    """A text in parts of bounded length that are encoded as they would be within it.
+
+    They end before a blank between two visible characters, which always starts a
+    new token.
+    """
+    start = 0
+    while start < len(text):
+        blank = BETWEEN_WORDS.search(text, start + PART_CHARS)
+        end = blank.start() if blank else len(text)
+        yield text[start:end]
+        start = end
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, key: str = "doc_id",
@@ -94,11 +96,11 @@ def cut_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, key: str
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches):
-        cache = WordCache(vocabulary)
+        encoder = Encoder(vocabulary)
         for batch in batches:
             row, start, length, crc, tokens = [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                ids = cache.encode(value.as_py() or "") + end
+                ids = encoder.encode(value.as_py() or "") + end
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at:at + 4 * size]
                     row.append(i)

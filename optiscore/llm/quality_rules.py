@@ -86,26 +86,26 @@ def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules(), key: str =
     A null or blank text has no words and is rejected.  Rows are judged one by
     one, so repeated rows get the same verdict and nothing is shuffled.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    base = docs.select(F.col(key), *[F.col(c) for c in keep if c != key], whole.alias("_text"))
-    split = (base.withColumn("_words", split_words(F.col("_text")))
-             .withColumn("_lines", F.split("_text", "\n")))
-    judged = split.withColumn("_good", F.filter("_lines", lambda x: ~failing_line(x, rules)))
+    others = [key, *[c for c in keep if c != key]]
+    base = docs.select(F.struct(*others).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    split = base.select("*", split_words(F.col("text")).alias("words"), F.split("text", "\n").alias("lines"))
+    judged = split.withColumn("good", F.filter("lines", lambda x: ~failing_line(x, rules)))
     measured = judged.select(
-        key, *[c for c in keep if c != key],
-        F.array_join("_good", "\n").alias("clean_text"),
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_worded"),
-        repeated_words("_words").alias("n_repeat_words"))
+        "row", F.array_join("good", "\n").alias("clean_text"),
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("worded"),
+        repeated_words("words").alias("n_repeat_words"))
+    lost = F.col("n_words") - F.regexp_count("clean_text", F.lit(r"[^\x20\x09-\x0D]+"))
     counted = measured.select(
-        key, *[c for c in keep if c != key], "clean_text", "n_words", "word_chars", "n_symbols",
-        (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
-        (F.col("n_words") - F.regexp_count("clean_text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("n_lost_words"))
-    base_failed = ((F.col("n_words") < rules.min_words)
-                   | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")))
-    return (counted.withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed")
-                        & (F.col("n_lost_words") <= rules.max_lost_words * F.col("n_words"))))
+        "row", "clean_text", "n_words", "word_chars", "n_symbols",
+        (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
+        lost.alias("n_lost_words"),
+        ((F.col("n_words") < rules.min_words)
+         | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))).alias("base_failed"))
+    kept = ~F.col("base_failed") & (F.col("n_lost_words") <= rules.max_lost_words * F.col("n_words"))
+    result = F.struct(*[c for c in counted.columns if c != "row"], kept.alias("kept"))
+    # Filters on the verdict stop at a generated column.  Pushed further down, they
+    # would compute it anew for each measure that it is made of.
+    return counted.select("row.*", F.inline(F.array(result)))

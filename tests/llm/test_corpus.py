@@ -157,6 +157,34 @@ def test_notices_are_found_across_line_ends_and_not_in_scattered_words(spark):
     assert places[1] == 0 and places[4] == 5 * 401 and all(places[10 + n] == n for n in range(100))
 
 
+def test_notices_match_a_check_of_every_place(spark):
+    # Made-up notices and texts over few words, so that many places nearly match.
+    rng = random.Random(12)
+    notices = [("one", "a b c d e f g h i j"), ("two", "a a c x y"), ("three", "h g f e d c b a")]
+    made = {i: rng.choices("abcdefghijxyz" + "z" * (i % 20), k=rng.randint(0, 90)) for i in range(150)}
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in made.items()], "doc_id long, text string")
+    found = licenses.find_notices(table, notices, 0.75).collect()
+    want = {}
+    for i, words in made.items():
+        for n, (_, text) in enumerate(notices):
+            whole, reach = {*text.split()}, max(2 * len(text.split()), 20)
+            shares = [len(whole & {*words[at:at + reach]}) / len(whole) for at, w in enumerate(words) if w in whole]
+            if shares and max(shares) >= 0.75:
+                want[i, n] = max(shares)
+    got = {}
+    for r in found:
+        got[r.doc_id, r.notice] = max(r.share, got.get((r.doc_id, r.notice), 0))
+    assert got == want and len(want) > 100
+
+
+def test_every_copy_of_a_notice_is_found(spark):
+    table = spark.createDataFrame([(1, "Released under the MIT License. " * 3 + "GNU Lesser General Public License")],
+                                  "doc_id long, text string")
+    rows = licenses.find_notices(table).collect()
+    assert sorted((r.word, r.label) for r in rows) == [(0, "mit"), (5, "mit"), (10, "mit"), (15, "lgpl")]
+    assert licenses.scan_licenses(table).first().labels == "gpl,lgpl,mit"
+
+
 def test_archives_go_where_spark_writes():
     assert warc.storage_uri("s3a://bucket/a/b") == "s3://bucket/a/b"
     assert {warc.storage_uri(x) for x in ("file:/tmp/x", "/tmp/x", "hdfs://n/x")} == {"file:/tmp/x", "/tmp/x", "hdfs://n/x"}
@@ -202,6 +230,16 @@ def test_packing_places_every_token_once(docs, none, texts):
     assert packing.pack_documents(none, file).count() == 0
 
 
+def test_parts_of_a_text_are_encoded_as_within_it(texts, monkeypatch):
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = packing.Encoder(file), Tokenizer.from_file(file)
+    monkeypatch.setattr(packing, "PART_CHARS", 3)
+    for text in [*texts.values(), "a  b   c 's 'd\n e \t f", "x" * 50, " a", "a "]:
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
+        assert encoder.encode(text or "") == ids.tobytes()
+
+
 def test_plan_places_each_length_as_often_as_it_occurs():
     histogram = {1: 5000, 7: 13, 900: 31, 1500: 40, 2048: 3}
     plan = packing.plan_packs(histogram, 2048)
@@ -257,6 +295,27 @@ def test_rules_measure_and_judge(spark, none):
     assert quality_rules.apply_line_rules(none).count() == 0
 
 
+def test_rule_measures_match_plain_ones(spark):
+    rng = random.Random(11)
+    lines = ["", " \t", "a # b", "menu | more", "plain words stand here.", "plain words stand here.", "é日 <x>"]
+    made = {i: "\n".join(" ".join(rng.choices(lines, k=rng.randint(1, 3))) for _ in range(rng.randint(0, 30)))
+            for i in range(80)}
+    # Columns that bear the names of measures stay apart from them.
+    table = spark.createDataFrame([(i, t, i) for i, t in made.items()], "doc_id long, body string, words long")
+    rows = quality_rules.apply_line_rules(table, text="body", keep=("words",)).where("n_words >= 0").collect()
+    for r in rows:
+        text = made[r.doc_id]
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        covered = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
+        worded = [x for x in text.split("\n") if x.strip()]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(worded) - len({*worded}),
+            len(covered), r.doc_id)
+        assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+    assert len(rows) == len(made)
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(3)
     rows = []
