@@ -7,16 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from optiscore.llm import packing, quality_model, quality_rules, repeats, simhash
-from optiscore.session import materialize, new_work_dir, temporary_work_dirs
+from optiscore.session import new_work_dir, temporary_work_dirs
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that break a rule, and documents that are rejected."""
-    # Saved before it is filtered: pushed into the scan, the verdict would be
-    # computed anew for each measure that it is made of.
-    judged = materialize(quality_rules.apply_line_rules(docs, keep=("lang", "source")), "judged")
+    judged = quality_rules.apply_line_rules(docs, keep=("lang", "source"))
     return judged.where("kept").select("doc_id", F.col("clean_text").alias("text"), "lang", "source",
                                        F.length("clean_text").cast("long").alias("n_chars"))
 
