@@ -177,12 +177,13 @@ def test_notices_match_a_check_of_every_place(spark):
     assert got == want and len(want) > 100
 
 
-def test_every_copy_of_a_notice_is_found(spark):
-    table = spark.createDataFrame([(1, "Released under the MIT License. " * 3 + "GNU Lesser General Public License")],
-                                  "doc_id long, text string")
-    rows = licenses.find_notices(table).collect()
-    assert sorted((r.word, r.label) for r in rows) == [(0, "mit"), (5, "mit"), (10, "mit"), (15, "lgpl")]
-    assert licenses.scan_licenses(table).first().labels == "gpl,lgpl,mit"
+def test_licenses_with_similar_notices_are_told_apart(spark):
+    free = ("This {} is free software: you can redistribute it and/or modify it under the terms of the "
+            "GNU {}General Public License as published by the Free Software Foundation")
+    made = {1: free.format("program", ""), 2: free.format("library", "Lesser "), 3: free.format("program", "Affero "),
+            4: "Attribution-ShareAlike 4.0 International", 5: "Attribution 4.0 International share alike"}
+    rows = licenses.scan_licenses(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {1: "gpl", 2: "gpl,lgpl", 3: "agpl,gpl", 4: "cc-by-sa", 5: ""}
 
 
 def test_archives_go_where_spark_writes():
