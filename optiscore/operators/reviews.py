@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import ScoringParams
 from ..functions.columns import OPTION_KEYS, ratio, zero_if_null
+from ..session import partitions_for
 from ..sources.tables import Warehouse
 from .extracts import _date_filter, day_to_week, week_labels, wh_dates
 from .joins import key_join
@@ -108,9 +109,9 @@ def sales_scoring_coverage(wh: Warehouse, skus: DataFrame, comparable: DataFrame
 def markdown_response(wh: Warehouse, skus: DataFrame, p: ScoringParams) -> DataFrame:
     """Sales of each option in the four weeks before and after its head-office price cuts.
 
-    Cuts whose weeks leave the period do not count.  Each cut is spread over its
-    days, so it meets the daily sales on (SKU, store, day), which no busy product
-    or store can overload.
+    Cuts whose weeks leave the period do not count.  Cuts meet the daily sales on
+    (SKU, store, span of four weeks), which no busy product or store can overload;
+    a cut's days lie in its own span and the two beside it.
     """
     first, last, _, _ = wh_dates(wh, p)
     day = F.col("effective_date")
@@ -122,19 +123,30 @@ def markdown_response(wh: Warehouse, skus: DataFrame, p: ScoringParams) -> DataF
             .groupBy("sku", "store_number", "effective_date")
             .agg(F.count(F.lit(1)).alias("cuts"),
                  F.sum(zero_if_null("markdown_value")).alias("markdown_value")))
-    keys = ["sku", "store_number", "sale_date"]
-    cut_days = (cuts.withColumn("distance", F.explode(F.sequence(F.lit(-RESPONSE_DAYS), F.lit(RESPONSE_DAYS - 1))))
-                .select("sku", "store_number", F.expr("date_add(effective_date, distance)").alias("sale_date"),
-                        "cuts", (F.col("distance") >= 0).alias("after")))
+
+    def span(date):
+        return F.floor(F.datediff(date, F.lit(first)) / RESPONSE_DAYS)
+
+    place = ["sku", "store_number", "span"]
+    keys = [*place, "sale_date"]
+    n = partitions_for(wh.spark, wh.till.count() + 3 * wh.price_changes.count())
+    cut_spans = (cuts.withColumn("beside", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+                 .select("sku", "store_number", (span("effective_date") + F.col("beside")).alias("span"),
+                         "effective_date", "cuts").repartition(n, *place))
     daily = (wh.till.where(_date_filter("sale_date", first, last))
-             .select(*keys, "line_id", "units", "net_value").repartition(*keys)
+             .select("sku", "store_number", span("sale_date").alias("span"), "sale_date", "line_id", "units", "net_value")
+             .repartition(n, *place)
              .groupBy(*keys, "line_id").agg(F.max("units").alias("units"), F.max("net_value").alias("net_value"))
              .groupBy(*keys).agg(F.sum("units").alias("units"), F.sum("net_value").alias("net_value")))
+    # Merged, as Spark would judge the cuts by their small files and send them all to every executor.
+    distance = F.datediff("sale_date", "effective_date")
+    around = (daily.join(cut_spans.hint("merge"), place)
+              .where(distance.between(-RESPONSE_DAYS, RESPONSE_DAYS - 1)).withColumn("after", distance >= 0))
 
     def side(value, after):
         return F.sum(F.when(F.col("after") == after, F.col(value) * F.col("cuts")))
 
-    sales = (cut_days.join(daily, keys).groupBy("sku")
+    sales = (around.groupBy("sku")
              .agg(*[side(v, after).alias(f"{n}_{when}") for v, n in (("units", "units"), ("net_value", "net"))
                     for when, after in (("before", False), ("after", True))]))
     per_sku = (cuts.groupBy("sku").agg(F.sum("cuts").alias("cuts"), F.sum("markdown_value").alias("markdown_value"))

@@ -2,16 +2,18 @@
 and on the smallest sample warehouse."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from optiscore.config import DEFAULT_PARAMS
 from optiscore.operators import reviews
 from optiscore.operators.overrides import rescore_sheet
 from optiscore.plans import jobs, queries
 from optiscore.sources.sinks import CSV_REPORT_READ, publish_by_department
-from optiscore.sources.tables import REQUIRED_COLUMNS
+from optiscore.sources.tables import REQUIRED_COLUMNS, Warehouse, table_path
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +122,29 @@ def test_every_till_line_has_one_fate(spark, sample):
     assert scored and scored == {r.dept_code: (r.units, r.value) for r in totals if r.units is not None}
 
 
+def test_price_cuts_are_not_sent_to_every_executor(spark, sample, capsys):
+    queries.markdown_response(spark, sample).explain()
+    joins = [x for x in capsys.readouterr().out.split("\n") if "Join" in x and "store_number" in x]
+    assert joins and all("SortMergeJoin" in x for x in joins)
+
+
+def test_cuts_meet_the_sales_of_exactly_four_weeks_on_each_side(spark, tmp_out):
+    days = [date(2026, 1, 1) + timedelta(i) for i in range(140)]
+    place = {"sku": 1, "store_number": 1}
+    # Cuts: too early, on the first possible day, two in one span of four weeks, on the last day, too late.
+    tables = {
+        "calendar_days": [{"cal_date": d, "pcal_week_key": 1001} for d in days],
+        "till_sales": [place | {"line_id": i, "sale_date": d, "units": 1, "net_value": Decimal(1)}
+                       for i, d in enumerate(days)],
+        "price_changes": [place | {"effective_date": days[i], "change_type": "HO", "old_price": Decimal(9),
+                                   "new_price": Decimal(5)} for i in (27, 28, 57, 60, 112, 113)]}
+    for name, rows in tables.items():
+        sheet(spark, name, *rows).write.parquet(table_path(tmp_out, name))
+    skus = sheet(spark, "product_skus", {"sku": 1, "dept_code": "d", "plu": 10})
+    row, = reviews.markdown_response(Warehouse(spark, tmp_out), skus, DEFAULT_PARAMS).collect()
+    assert (row.cuts, row.units_before, row.units_after, row.net_before) == (4, 112, 112, 112)
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
