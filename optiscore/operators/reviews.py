@@ -80,7 +80,8 @@ def sales_scoring_coverage(wh: Warehouse, skus: DataFrame, comparable: DataFrame
     lines = lines.join(days, lines.sale_date == days.cal_date, "left").drop("cal_date", "sale_date")
     keys = ["sku", "store_number", "pcal_week_key"]
     values = ["units", "retail_value", "net_value"]
-    once = lines.repartition(*keys).groupBy(*keys, "line_id").agg(*[F.max(v).alias(v) for v in values])
+    n = partitions_for(wh.spark, wh.till.count())
+    once = lines.repartition(n, *keys).groupBy(*keys, "line_id").agg(*[F.max(v).alias(v) for v in values])
 
     def sums():
         return [F.sum(zero_if_null(v)).alias(v) for v in values]

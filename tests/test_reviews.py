@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from optiscore import session
 from optiscore.config import DEFAULT_PARAMS
 from optiscore.operators import reviews
 from optiscore.operators.overrides import rescore_sheet
@@ -145,6 +146,15 @@ def test_cuts_meet_the_sales_of_exactly_four_weeks_on_each_side(spark, tmp_out):
     assert (row.cuts, row.units_before, row.units_after, row.net_before) == (4, 112, 112, 112)
 
 
+def test_tasks_of_the_coverage_get_a_bounded_number_of_lines(spark, sample, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    wh = Warehouse(spark, sample)
+    none = spark.createDataFrame([], "dept_code string, plu long, colour string, store_number int, pl_year int, pl_week int")
+    reviews.sales_scoring_coverage(wh, wh.skus, none, none, none, DEFAULT_PARAMS).explain()
+    n = 1 + wh.till.count() // 50
+    assert n > 20 and f", {n}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
