@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from optiscore import session
 from optiscore.config import DEFAULT_PARAMS
-from optiscore.operators import reviews
+from optiscore.operators import extracts, reviews
 from optiscore.operators.overrides import rescore_sheet
 from optiscore.plans import jobs, queries
 from optiscore.sources.sinks import CSV_REPORT_READ, publish_by_department
@@ -155,6 +155,14 @@ def test_tasks_of_the_coverage_get_a_bounded_number_of_lines(spark, sample, monk
     assert n > 20 and f", {n}), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_tasks_of_the_weekly_rollup_get_a_bounded_number_of_lines(spark, sample, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    wh = Warehouse(spark, sample)
+    extracts.till_weekly(wh, DEFAULT_PARAMS).explain()
+    n = 1 + wh.till.count() // 50
+    assert n > 20 and f", {n}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
