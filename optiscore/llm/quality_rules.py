@@ -8,6 +8,7 @@ a whole, is rejected.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -38,7 +39,7 @@ class LineRules:
 
 def split_words(text: Column) -> Column:
     """Words of a text: runs of anything but blanks, tabs and line ends."""
-    return F.filter(F.split(text, BLANKS), lambda w: w != "")
+    return F.array_remove(F.split(text, BLANKS), "")
 
 
 def repeated_words(words: str) -> Column:
@@ -66,15 +67,23 @@ def repeated_words(words: str) -> Column:
           0L, (acc, n) -> acc + n)""")
 
 
-def failing_line(line: Column, rules: LineRules) -> Column:
-    """Whether a line breaks the punctuation, menu or boilerplate rule."""
+def failing_line(line: Column, rules: LineRules, boilerplate: bool = True) -> Column:
+    """Whether a line breaks the punctuation, menu or boilerplate rule.
+
+    Words are counted only in lines that have what a rule looks for.  Without
+    ``boilerplate`` lines are taken to have no interface text.
+    """
     words = F.greatest(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
-    symbols = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]*[#*$%&|<>][^\x20\x09-\x0D]*"))
-    shouted = F.regexp_count(line, F.lit(r"[!?]{2,}(?=[\x20\x09-\x0D]|$)"))
-    menu = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])[|>»·•/](?![^\x20\x09-\x0D])"))
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE)) & (words <= rules.boilerplate_max_words)
-    return ((symbols > rules.max_symbol_words * words) | (shouted > rules.max_shouted_words * words)
-            | (menu > rules.max_menu_words * words) | boilerplate)
+
+    def too_many(pattern: str, share: float) -> Column:
+        return line.rlike(pattern) & (F.regexp_count(line, F.lit(pattern)) > share * words)
+
+    failing = (too_many(r"[#*$%&|<>][^\x20\x09-\x0D]*", rules.max_symbol_words)
+               | too_many(r"[!?]{2,}(?=[\x20\x09-\x0D]|$)", rules.max_shouted_words)
+               | too_many(r"[|>»·•/](?<![^\x20\x09-\x0D].)(?![^\x20\x09-\x0D])", rules.max_menu_words))
+    if not boilerplate:
+        return failing
+    return failing | (F.lower(line).rlike("|".join(BOILERPLATE)) & (words <= rules.boilerplate_max_words))
 
 
 def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules(), key: str = "doc_id",
@@ -88,8 +97,12 @@ def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules(), key: str =
     """
     others = [key, *[c for c in keep if c != key]]
     base = docs.select(F.struct(*others).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
-    split = base.select("*", split_words(F.col("text")).alias("words"), F.split("text", "\n").alias("lines"))
-    judged = split.withColumn("good", F.filter("lines", lambda x: ~failing_line(x, rules)))
+    split = base.select("*", split_words(F.col("text")).alias("words"), F.split("text", "\n").alias("lines"),
+                        F.lower("text").alias("lower"))
+    # Most documents have no interface text, which one plain search tells for all their lines.
+    boilerplate = reduce(Column.__or__, [F.contains(F.col("lower"), F.lit(phrase)) for phrase in BOILERPLATE])
+    judged = split.withColumn("good", F.when(boilerplate, F.filter("lines", lambda x: ~failing_line(x, rules)))
+                              .otherwise(F.filter("lines", lambda x: ~failing_line(x, rules, boilerplate=False))))
     measured = judged.select(
         "row", F.array_join("good", "\n").alias("clean_text"),
         F.size("words").cast("long").alias("n_words"),

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -296,6 +297,13 @@ def test_rules_measure_and_judge(spark, none):
     assert quality_rules.apply_line_rules(none).count() == 0
 
 
+def test_time_for_texts_without_blanks_grows_with_their_length_only(spark):
+    docs = spark.createDataFrame([(1, "x" * 600_000 + "\n# | y")], "doc_id long, text string")
+    began = time.monotonic()
+    row, = quality_rules.apply_line_rules(docs).select("n_lost_words", F.length("clean_text").alias("left")).collect()
+    assert (row.n_lost_words, row.left) == (3, 600_000) and time.monotonic() - began < 20
+
+
 def test_rule_measures_match_plain_ones(spark):
     rng = random.Random(11)
     lines = ["", " \t", "a # b", "menu | more", "plain words stand here.", "plain words stand here.", "é日 <x>"]
