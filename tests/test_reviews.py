@@ -163,6 +163,18 @@ def test_tasks_of_the_weekly_rollup_get_a_bounded_number_of_lines(spark, sample,
     assert n > 20 and f", {n}), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_tasks_of_the_store_totals_get_a_bounded_number_of_weeks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    weeks = spark.range(2000).selectExpr(
+        "id % 10 AS sku", "int(id % 4) AS store_number", "1L AS units",
+        *[f"CAST(id AS decimal(28,2)) AS {v}" for v in ("retail_value", "net_value", "margin_value")])
+    totals = extracts.sku_store_totals(weeks)
+    totals.explain()
+    assert ", 41), REPARTITION_BY_NUM" in capsys.readouterr().out
+    found = {(r.sku, r.store_number): (r.units, r.retail_value) for r in totals.collect()}
+    assert len(found) == 20 and found[3, 1] == (100, sum(i for i in range(2000) if i % 10 == 3 and i % 4 == 1))
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
