@@ -175,6 +175,22 @@ def test_tasks_of_the_store_totals_get_a_bounded_number_of_weeks(spark, monkeypa
     assert len(found) == 20 and found[3, 1] == (100, sum(i for i in range(2000) if i % 10 == 3 and i % 4 == 1))
 
 
+def test_tasks_of_the_weekly_stock_get_a_bounded_number_of_counts(spark, tmp_out, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    monday, week = date(2025, 6, 2), DEFAULT_PARAMS.start_week
+    days = [{"cal_date": monday + timedelta(d), "pcal_week_key": week} for d in range(7)]
+    # Two counts in the week for each of 500 SKUs; the later one holds.
+    counts = [{"sku": sku, "store_number": 1, "snapshot_date": monday + timedelta(d),
+               "snapshot_ts": datetime(2025, 6, 2 + d, 12), "stock_units": sku + d, "stock_value": Decimal(d)}
+              for sku in range(500) for d in (5, 2)]
+    sheet(spark, "calendar_days", *days).write.parquet(table_path(tmp_out, "calendar_days"))
+    sheet(spark, "stock_snapshots", *counts).write.parquet(table_path(tmp_out, "stock_snapshots"))
+    weekly = extracts.stock_weekly(Warehouse(spark, tmp_out), DEFAULT_PARAMS)
+    weekly.explain()
+    assert ", 21), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted((r.sku, r.stock_units, r.stock_value) for r in weekly.collect()) == [(s, s + 5, 5) for s in range(500)]
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
