@@ -2,6 +2,7 @@
 and on the smallest sample warehouse."""
 
 import os
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -22,6 +23,24 @@ def sample(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+@pytest.fixture
+def large_tables(spark, monkeypatch):
+    """Plans as for tables that are too large to broadcast, with 50 rows a task."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def shuffles(df, capsys, column):
+    """In how many parts the plan shuffles by a column first, once for each shuffle."""
+    capsys.readouterr()
+    df.explain()
+    return [int(n) for n in re.findall(rf"hashpartitioning\({column}#[^)]*, (\d+)\)", capsys.readouterr().out)]
+
+
 def sheet(spark, name, *rows):
     """Rows given as dictionaries; what they leave out is null."""
     columns = REQUIRED_COLUMNS[name]
@@ -191,6 +210,29 @@ def test_tasks_of_the_weekly_stock_get_a_bounded_number_of_counts(spark, tmp_out
     assert sorted((r.sku, r.stock_units, r.stock_value) for r in weekly.collect()) == [(s, s + 5, 5) for s in range(500)]
 
 
+def test_tasks_that_look_up_products_get_a_bounded_number_of_weeks(spark, tmp_out, large_tables, capsys):
+    monday, week = date(2025, 6, 2), DEFAULT_PARAMS.start_week
+    tables = {"calendar_days": [{"cal_date": monday, "pcal_week_key": week}],
+              "stock_snapshots": [{"sku": sku, "store_number": sku % 2, "snapshot_date": monday, "stock_units": 3,
+                                   "snapshot_ts": datetime(2025, 6, 2, 12)} for sku in range(500)],
+              # Two SKUs for each option, each of them sent twice.
+              "product_skus": [{"sku": sku, "dept_code": "d", "plu": sku // 4} for sku in range(500)] * 2}
+    for name, rows in tables.items():
+        sheet(spark, name, *rows).write.parquet(table_path(tmp_out, name))
+    wh = Warehouse(spark, tmp_out)
+    sales = spark.range(500).selectExpr(
+        "id AS sku", "int(id % 2) AS store_number", f"{week} AS pcal_week_key", "2L AS units",
+        "CAST(id AS decimal(28,2)) AS retail_value", "CAST(1 AS decimal(28,2)) AS margin_value")
+    options = wh.skus.where("plu < 100").select("dept_code", "plu", "colour").distinct()
+    stores = spark.createDataFrame([(1,)], "store_number int")
+    facts = extracts.weekly_facts(wh, sales, wh.skus, stores, options, DEFAULT_PARAMS)
+    # Weeks and products meet in 21 parts; only products are shuffled in fewer, to drop copies.
+    assert sorted(shuffles(facts, capsys, "sku"))[-2:] == [21, 21]
+    assert shuffles(facts, capsys, "store_number") == []
+    assert sorted((r.plu, r.store_number, r.sales_units, r.sales_value, r.stock_units) for r in facts.collect()) == [
+        (p, 1, 4, 8 * p + 4, 6) for p in range(100)]
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
