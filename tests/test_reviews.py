@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from optiscore import session
 from optiscore.config import DEFAULT_PARAMS
-from optiscore.operators import extracts, reviews
+from optiscore.operators import enrich, extracts, reviews
 from optiscore.operators.overrides import rescore_sheet
 from optiscore.plans import jobs, queries
 from optiscore.sources.sinks import CSV_REPORT_READ, publish_by_department
@@ -233,6 +233,17 @@ def test_tasks_that_look_up_products_get_a_bounded_number_of_weeks(spark, tmp_ou
         (p, 1, 4, 8 * p + 4, 6) for p in range(100)]
 
 
+def test_store_grades_leave_the_weekly_fact_laid_out_by_option(spark, large_tables, capsys):
+    weekly = spark.range(100).selectExpr("string(id % 5) AS option_id", "string(id div 100) AS dept_code",
+                                          "int(id % 3) AS store_number")
+    grades = spark.createDataFrame([("0", 1, 3, "A"), ("0", 2, 1, "B")],
+                                   "dept_code string, store_number int, store_grade int, store_company string")
+    graded = enrich.attach_store_grade(weekly.repartition(30, "option_id"), grades)
+    assert shuffles(graded, capsys, "option_id") == [30] and shuffles(graded, capsys, "dept_code") == []
+    assert {tuple(r) for r in graded.select("store_number", "store_grade", "store_company").collect()} == {
+        (0, 0, None), (1, 3, "A"), (2, 1, "B")}
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
