@@ -244,6 +244,18 @@ def test_store_grades_leave_the_weekly_fact_laid_out_by_option(spark, large_tabl
         (0, 0, None), (1, 3, "A"), (2, 1, "B")}
 
 
+def test_tasks_of_the_department_sales_get_a_bounded_number_of_totals(spark, tmp_out, large_tables, capsys):
+    sheet(spark, "product_skus", *[{"sku": sku, "dept_code": "de"[sku % 2]} for sku in range(500)] * 2).write.parquet(
+        table_path(tmp_out, "product_skus"))
+    sheet(spark, "store_master", *[{"store_number": s, "store_company": "A"} for s in range(4)]).write.parquet(
+        table_path(tmp_out, "store_master"))
+    wh = Warehouse(spark, tmp_out)
+    totals = spark.range(2000).selectExpr("id % 500 AS sku", "int(id / 500) AS store_number", "CAST(1 AS decimal(28,2)) AS retail_value")
+    sales = extracts.store_dept_sales(wh, totals, wh.skus, wh.stores.where("store_number > 1"), DEFAULT_PARAMS)
+    assert sorted(shuffles(sales, capsys, "sku"))[-2:] == [41, 41]
+    assert {tuple(r) for r in sales.collect()} == {(d, s, "A", 250) for d in "de" for s in (2, 3)}
+
+
 def test_every_planner_edit_is_accounted_for(spark):
     options = spark.createDataFrame([("d", "10 Red"), ("d", "10 red"), ("e", "10 Blue"), ("d", "11 Red")],
                                     "dept_code string, option string")
